@@ -124,13 +124,14 @@ class StarSchema:
         if survey_match == "null_safe":
             return null_safe_join(out, surveys, SURVEY_GRAIN)
         if survey_match == "strict":
-            side = broadcast_if_small(surveys)
+            renamed = surveys.select(*[F.col(c).alias(f"_s_{c}") for c in surveys.columns])
+            side = broadcast_if_small(renamed)
             cond = None
             for c in SURVEY_GRAIN:
-                e = out[c] == side[c]
+                e = F.col(c) == F.col(f"_s_{c}")
                 cond = e if cond is None else cond & e
-            extra = [side[c] for c in side.columns if c not in SURVEY_GRAIN]
-            return out.join(side, cond, "inner").select(out["*"], *extra)
+            extra = [F.col(f"_s_{c}").alias(c) for c in surveys.columns if c not in SURVEY_GRAIN]
+            return out.join(side, cond, "inner").select(*out.columns, *extra)
         pair = ["survey_question", "answer_description"]
         variants = surveys.drop("patient_survey_star_rating_footnote")
         return null_safe_join(out, variants, pair)

@@ -245,14 +245,14 @@ def _scores_sql(group: list[str], rows: str, topics, weighted: bool = False) ->
     on = " AND ".join(f"q.{c} IS NOT DISTINCT FROM v.{c}" for c in group)
     cols = []
     for label, out in topics:
-        f = _flag_sql(label)
+        f = _flag_sql(label, "q.survey_question")
         if weighted:
-            both = f"{f} AND linear_mean_value IS NOT NULL AND number_of_completed_surveys IS NOT NULL"
-            num = f"sum(CASE WHEN {both} THEN CAST(linear_mean_value AS DECIMAL(20,6)) * number_of_completed_surveys END)"
-            den = f"sum(CASE WHEN {both} THEN number_of_completed_surveys END)"
+            both = f"{f} AND q.linear_mean_value IS NOT NULL AND q.number_of_completed_surveys IS NOT NULL"
+            num = f"sum(CASE WHEN {both} THEN CAST(q.linear_mean_value AS DECIMAL(20,6)) * q.number_of_completed_surveys END)"
+            den = f"sum(CASE WHEN {both} THEN q.number_of_completed_surveys END)"
         else:
-            num = f"sum(CASE WHEN {f} THEN CAST(linear_mean_value AS DECIMAL(20,6)) END)"
-            den = f"count(CASE WHEN {f} THEN linear_mean_value END)"
+            num = f"sum(CASE WHEN {f} THEN CAST(q.linear_mean_value AS DECIMAL(20,6)) END)"
+            den = f"count(CASE WHEN {f} THEN q.linear_mean_value END)"
         cols.append(f"{rounded_ratio_sql(num, den)} AS {out}")
     sel = ", ".join(f"q.{c}" for c in group)
     return f"""SELECT {sel}, {', '.join(cols)}

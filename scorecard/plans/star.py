@@ -247,7 +247,7 @@ SURROGATE_KEYS_SQL = """SELECT CAST(row_number() OVER (ORDER BY provider_id ASC
 FROM (SELECT DISTINCT provider_id FROM survey_rows)"""
 KEY_INTEGRITY_SQL = f"""WITH {STAR_CTES},
     dup AS (
-      SELECT 'dim_geography duplicate key' AS check, (SELECT count(*) FROM (SELECT country_id FROM dim_geography GROUP BY 1 HAVING count(*) > 1)) AS v
+      SELECT 'dim_geography duplicate key' AS "check", (SELECT count(*) FROM (SELECT country_id FROM dim_geography GROUP BY 1 HAVING count(*) > 1)) AS v
       UNION ALL SELECT 'dim_hospital duplicate key', (SELECT count(*) FROM (SELECT hospital_id FROM dim_hospital GROUP BY 1 HAVING count(*) > 1))
       UNION ALL SELECT 'dim_measure duplicate key', (SELECT count(*) FROM (SELECT measure_id FROM dim_measure GROUP BY 1 HAVING count(*) > 1))
       UNION ALL SELECT 'dim_survey duplicate key', (SELECT count(*) FROM (SELECT survey_id FROM dim_survey GROUP BY 1 HAVING count(*) > 1))
@@ -257,7 +257,7 @@ KEY_INTEGRITY_SQL = f"""WITH {STAR_CTES},
       UNION ALL SELECT 'fact orphan survey_id', (SELECT count(*) FROM fact_survey WHERE survey_id IS NULL OR survey_id NOT IN (SELECT survey_id FROM dim_survey))
       UNION ALL SELECT 'dim_hospital orphan country_id', (SELECT count(*) FROM dim_hospital WHERE country_id IS NULL OR country_id NOT IN (SELECT country_id FROM dim_geography))
       UNION ALL SELECT 'dim_hospital shared provider_id', (SELECT count(*) FROM (SELECT provider_id FROM dim_hospital WHERE provider_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT hospital_id) > 1)))
-SELECT check, CAST(v AS BIGINT) AS violations FROM dup"""
+SELECT "check", CAST(v AS BIGINT) AS violations FROM dup"""
 STAR_SCHEMA_BUILD_SQL = FACT_SURVEY_SQL
 
 _FIRST_LOAD = f"survey_clean_first AS (SELECT * FROM survey_clean WHERE received_at < TIMESTAMP '{INCREMENTAL_CUTOFF}')"
