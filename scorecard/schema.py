@@ -80,6 +80,16 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+def raw_schema() -> T.StructType:
+    """Types of a delivered survey row: all text, plus the receipt time."""
+    return T.StructType(
+        [
+            T.StructField(c, T.TimestampNTZType() if c == "received_at" else T.StringType(), True)
+            for c in RAW_COLUMNS
+        ]
+    )
+
+
 def clean_schema() -> T.StructType:
     """Types of a cleaned survey row."""
     fields = []
