@@ -23,8 +23,10 @@ from scorecard.operators.updates import fill_from
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
     cleaned_rows,
+    date_sql,
     decimal_sql,
     output_dir,
+    survey_clean_select,
     survey_rows,
 )
 from scorecard.schema import RAW_COLUMNS, VALUE_TYPES
@@ -192,16 +194,11 @@ FILTER_LIKE_SQL = """SELECT DISTINCT question AS survey_question FROM survey_row
 WHERE contains(lower(question), 'star rating') OR contains(lower(question), 'linear mean')"""
 DISTINCT_VALUES_SQL = "SELECT DISTINCT measure_id, measure_start_date, measure_end_date FROM survey_rows"
 _REASON_SQL = f"""CASE WHEN measure_id IS NULL OR measure_id NOT IN (SELECT measure_id FROM measure_catalog WHERE active) THEN '{UNKNOWN_MEASURE}'
-       WHEN c_start IS NULL OR c_end IS NULL OR c_end < c_start THEN '{BAD_PERIOD}' END"""
-_TAGGED_SQL = f"""WITH {CLEAN_ROWS_CTE},
-    tagged AS (
-      SELECT r.*, {_REASON_SQL} AS reason
-      FROM (SELECT s.*, c.measure_start_date AS c_start, c.measure_end_date AS c_end
-            FROM (SELECT *, row_number() OVER () AS rid FROM survey_rows) s
-            JOIN (SELECT *, row_number() OVER () AS rid FROM survey_clean) c ON s.rid = c.rid) r)"""
-SURVEY_QUARANTINE_SQL = (
-    _TAGGED_SQL + "\nSELECT " + ", ".join(RAW_COLUMNS) + ", reason FROM tagged WHERE reason IS NOT NULL"
-)
+       WHEN {date_sql('measure_start_date')} IS NULL OR {date_sql('measure_end_date')} IS NULL
+         OR {date_sql('measure_end_date')} < {date_sql('measure_start_date')} THEN '{BAD_PERIOD}' END"""
+_TAGGED = f"(SELECT *, {_REASON_SQL} AS reason FROM survey_rows)"
+SURVEY_QUARANTINE_SQL = f"SELECT * FROM {_TAGGED} WHERE reason IS NOT NULL"
+SURVEY_INGEST_SQL = survey_clean_select(f"(SELECT * FROM {_TAGGED} WHERE reason IS NULL)")
 REGISTRY_CURRENT_SQL = """SELECT DISTINCT * FROM provider_registry p
 WHERE updated_at = (SELECT max(updated_at) FROM provider_registry q WHERE q.provider_id IS NOT DISTINCT FROM p.provider_id)"""
 REGISTRY_ZIP_BACKFILL_SQL = f"""WITH {CLEAN_ROWS_CTE},

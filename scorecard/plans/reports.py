@@ -29,6 +29,7 @@ from scorecard.operators.reports import (
 from scorecard.operators.star import StarSchema, attach_geography, build_star_schema
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
+    STAR_CTES,
     STAR_SCHEMA_CTES,
     cleaned_rows,
     keyed_rows_sql,
@@ -324,3 +325,17 @@ SELECT r.state, {', '.join(f"{rounded_ratio_sql(f'sum(CASE WHEN {_flag_sql(label
 FROM rows r JOIN vol v ON r.state IS NOT DISTINCT FROM v.state
 WHERE v.volume >= 100
 GROUP BY r.state"""
+SORT_ROWS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY overall_score DESC NULLS LAST, hospital_id ASC) AS BIGINT) AS position,
+    hospital_id, hospital_name, overall_score
+FROM ({HOSPITAL_SCORES_SQL})"""
+_CITY_MATCH = "lower(regexp_replace(city, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g'))"
+CITY_STAR_RATING_SQL = f"""WITH {STAR_CTES},
+    pick AS (SELECT city FROM star_join GROUP BY city ORDER BY count(*) DESC, city ASC NULLS LAST LIMIT 1),
+    chosen AS (SELECT * FROM star_join WHERE {_CITY_MATCH} = (SELECT {_CITY_MATCH} FROM pick)),
+    entity AS (SELECT hospital_id, measure_start_date, measure_end_date, max(number_of_completed_surveys) AS v
+               FROM chosen GROUP BY ALL)
+SELECT (SELECT city FROM pick) AS city, CAST(avg(patient_survey_star_rating) AS DOUBLE) AS avg_star_rating,
+       CAST((SELECT sum(v) FROM entity) AS BIGINT) AS completed_surveys
+FROM chosen"""
+HOSPITAL_SCORES_EXPORT_SQL = HOSPITAL_SCORES_SQL
+STATE_SCORES_EXPORT_SQL = STATE_SCORES_WEIGHTED_SQL
