@@ -10,8 +10,14 @@ FOUR_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def parse_period_date(col: Column | str) -> Column:
-    """Parse ``07/01/17`` (year 2000 + yy) or ``07/01/2017``; anything else is NULL."""
+    """Parse ``07/01/17`` (year 2000 + yy) or ``07/01/2017``; anything else is NULL.
+
+    The text is rearranged to ``yyyy-MM-dd`` and cast, which rejects
+    impossible dates such as ``02/30/2017`` without a pattern parser.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(TWO_DIGIT_YEAR), F.try_to_date(c, "MM/dd/yy")).when(
-        c.rlike(FOUR_DIGIT_YEAR), F.try_to_date(c, "MM/dd/yyyy")
-    )
+    two = c.rlike(TWO_DIGIT_YEAR)
+    four = c.rlike(FOUR_DIGIT_YEAR)
+    year = F.when(two, F.concat(F.lit("20"), F.substring(c, 7, 2))).otherwise(F.substring(c, 7, 4))
+    iso = F.concat_ws("-", year, F.substring(c, 1, 2), F.substring(c, 4, 2))
+    return F.when(two | four, iso.try_cast("date"))

@@ -10,6 +10,7 @@ SENTINELS = ("Not Applicable", "Not Available")
 
 # ASCII white space removed before a value is parsed.
 WHITESPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
+WHITESPACE_CHARS = " \t\n\r\f\x0b"
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -25,7 +26,7 @@ WEIGHT_DECIMAL = "decimal(18,0)"
 def trim_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (tabs and newlines too)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def parse_number(col: Column | str, kind: str = "double", on_invalid: str = "null") -> Column:

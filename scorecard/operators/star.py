@@ -219,6 +219,32 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
+def orphan_counts(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Per key column of ``child``: rows whose value is NULL or absent from its parent.
+
+    One pass over ``child``: its key columns are unpivoted to
+    ``(key, value)`` pairs and counted per pair before anything is shuffled,
+    so the join to the parents' keys sees one row per distinct key value.
+    Returns ``(key, violations)`` with a row for every key in ``parents``.
+    """
+    keys = list(parents)
+    pairs = child.select(*[F.col(k).cast("bigint").alias(k) for k in keys]).unpivot([], keys, "key", "value")
+    per_value = pairs.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    known = None
+    for k, parent in parents.items():
+        ids = parent.select(F.lit(k).alias("_pkey"), F.col(k).cast("bigint").alias("_pvalue")).distinct()
+        known = ids if known is None else known.unionByName(ids)
+    known = known.withColumn("_found", F.lit(True))
+    joined = per_value.join(
+        known, (per_value["key"] == known["_pkey"]) & (per_value["value"] == known["_pvalue"]), "left"
+    )
+    counted = joined.groupBy("key").agg(
+        F.sum(F.when(F.col("_found").isNull(), F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("violations")
+    )
+    every = child.sparkSession.createDataFrame([(k,) for k in keys], "key string")
+    return every.join(counted, "key", "left").select("key", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 def shared_values(dim: DataFrame, value: str, key: str) -> DataFrame:
     """One row: non-null ``value``s that appear on more than one ``key``."""
     per_value = dim.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count_distinct(key).alias("_n"))
@@ -238,10 +264,6 @@ def check_keys(
         ("dim_hospital duplicate key", duplicate_keys(hospital, "hospital_id")),
         ("dim_measure duplicate key", duplicate_keys(measure, "measure_id")),
         ("dim_survey duplicate key", duplicate_keys(survey, "survey_id")),
-        ("fact orphan country_id", orphan_rows(fact, geography, "country_id")),
-        ("fact orphan hospital_id", orphan_rows(fact, hospital, "hospital_id")),
-        ("fact orphan measure_id", orphan_rows(fact, measure, "measure_id")),
-        ("fact orphan survey_id", orphan_rows(fact, survey, "survey_id")),
         ("dim_hospital orphan country_id", orphan_rows(hospital, geography, "country_id")),
         ("dim_hospital shared provider_id", shared_values(hospital, "provider_id", "hospital_id")),
     ]
@@ -249,4 +271,8 @@ def check_keys(
     for name, df in checks:
         row = df.select(F.lit(name).alias("check"), "violations")
         out = row if out is None else out.unionByName(row)
-    return out
+    parents = {"country_id": geography, "hospital_id": hospital, "measure_id": measure, "survey_id": survey}
+    orphans = orphan_counts(fact, parents).select(
+        F.concat(F.lit("fact orphan "), F.col("key")).alias("check"), "violations"
+    )
+    return out.unionByName(orphans)

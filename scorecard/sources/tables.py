@@ -18,7 +18,23 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of input tables."""
-    return read_table(spark, table_path(data_dir, name))
+    return spread_over_cores(read_table(spark, table_path(data_dir, name)))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores over all of them.
+
+    Parquet splits no finer than a row group, so a small table stored as one
+    file is read by one or two tasks, and everything before the first
+    shuffle (parsing, dimension lookups) would run on them alone. Such a
+    scan is redistributed round-robin; a large table already has more splits
+    than cores and is read as it is, without a shuffle. Filters and column
+    pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_table(

@@ -99,3 +99,9 @@ def test_normalize_header():
     assert normalize_header("Patient Survey Star Rating Footnote") == "patient_survey_star_rating_footnote"
     assert normalize_header("ZIP Code") == "zip_code"
     assert normalize_header(" Provider  ID ") == "provider_id"
+
+
+def test_period_dates_reject_impossible_days(spark):
+    texts = ["02/30/2017", "02/29/16", "02/29/17", "00/10/2017", "12/31/99"]
+    rows = _one_column(spark, texts).select(parse_period_date("v").alias("d")).collect()
+    assert [r.d for r in rows] == [None, dt.date(2016, 2, 29), None, None, dt.date(2099, 12, 31)]
