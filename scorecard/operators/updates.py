@@ -13,10 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecard.operators.joins import broadcast_if_small
+from scorecard.session import checkpoint_root
 
 WHEN_MODES = ("null", "matched", "always")
 
 
+def _sized(source: DataFrame) -> DataFrame:
+    """Materialize a per-key source once, then broadcast it only if its row count allows.
+
+    The source is an aggregate over many rows; storing it in the checkpoint
+    folder means the size check and the join read it instead of computing
+    it twice.
+    """
+    checkpoint_root(source.sparkSession)
+    return broadcast_if_small(source.checkpoint(eager=True))
+
+
 def first_by_key(
     source: DataFrame,
     keys: Sequence[str],
@@ -54,9 +66,7 @@ def update_from(
     """
     if when not in WHEN_MODES:
         raise ValueError(f"when must be one of {WHEN_MODES}")
-    side = broadcast_if_small(
-        source.select(*on, F.col(source_col).alias("_new"), F.lit(True).alias("_matched"))
-    )
+    side = _sized(source.select(*on, F.col(source_col).alias("_new"), F.lit(True).alias("_matched")))
     joined = target.join(side, list(on), "left")
     new: Column
     if when == "null":
@@ -85,7 +95,7 @@ def fill_from(
     """
     present = target.filter(F.col(col).isNotNull())
     missing = target.filter(F.col(col).isNull())
-    side = broadcast_if_small(source.select(*on, source_col))
+    side = _sized(source.select(*on, source_col))
     filled = (
         missing.join(side, list(on), "left")
         .withColumn(col, F.col(source_col).cast(target.schema[col].dataType))
