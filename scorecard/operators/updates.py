@@ -78,27 +78,3 @@ def update_from(
     typed = new.cast(target.schema[col].dataType) if col in target.columns else new
     return joined.withColumn(col, typed).select(*target.columns)
 
-
-def fill_from(
-    target: DataFrame,
-    source: DataFrame,
-    on: Sequence[str],
-    col: str,
-    source_col: str,
-) -> DataFrame:
-    """Fill NULL cells of ``target[col]`` from ``source[source_col]``, matched on ``on``.
-
-    ``source`` must hold each key once. Only the rows with a NULL ``col``
-    are joined; the others pass through untouched, so a table where few
-    cells are missing shuffles only those few rows. Row count and every
-    other column stay the same.
-    """
-    present = target.filter(F.col(col).isNotNull())
-    missing = target.filter(F.col(col).isNull())
-    side = _sized(source.select(*on, source_col))
-    filled = (
-        missing.join(side, list(on), "left")
-        .withColumn(col, F.col(source_col).cast(target.schema[col].dataType))
-        .select(*target.columns)
-    )
-    return present.unionByName(filled)

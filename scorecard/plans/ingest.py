@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorecard.functions.numbers import parse_number, trim_whitespace
 from scorecard.operators.clean import (
+    clean_survey,
     distinct_values as distinct_tuples,
     is_available,
     matching_questions,
@@ -19,7 +20,7 @@ from scorecard.operators.clean import (
 )
 from scorecard.operators.joins import broadcast_if_small
 from scorecard.operators.merge import latest_per_key
-from scorecard.operators.updates import fill_from
+from scorecard.operators.updates import update_from
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
     cleaned_rows,
@@ -151,11 +152,16 @@ def registry_zip_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Only rows without a ZIP take part in the join; the others pass straight
     through, so the shuffle is limited to the rows that need a lookup.
     """
-    clean = cleaned_rows(spark, data_dir)
+    raw = survey_rows(spark, data_dir)
     current = registry_current(spark, data_dir).select(
         "provider_id", "address", F.col("zip_code").alias("_registry_zip")
     )
-    return fill_from(clean, current, ["provider_id", "address"], "zip_code", "_registry_zip")
+    # Padding keeps NULL as NULL, so the split can be made on the raw column,
+    # where the scan skips row groups that hold no missing ZIP at all.
+    present = clean_survey(raw.filter(F.col("zip_code").isNotNull()))
+    missing = clean_survey(raw.filter(F.col("zip_code").isNull()))
+    filled = update_from(missing, current, ["provider_id", "address"], "zip_code", "_registry_zip", when="null")
+    return present.unionByName(filled)
 
 
 def merge_key_columns() -> list:
