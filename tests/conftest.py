@@ -8,12 +8,9 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ["survey_rows", "provider_registry", "measure_catalog"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"].rstrip("/")
@@ -42,12 +39,3 @@ def small_dir() -> str:
 def odd_dir() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
     return f"{data_root()}/odd"
-
-
-def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table of ``data_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con
