@@ -37,14 +37,6 @@ def is_available(col: str) -> F.Column:
     return F.col(col).isNotNull() & ~F.col(col).isin(*SENTINELS)
 
 
-def keep_available(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose listed columns are all present and not sentinels."""
-    cond = None
-    for c in cols:
-        cond = is_available(c) if cond is None else cond & is_available(c)
-    return df.filter(cond)
-
-
 def positive_with_rate(clean: DataFrame) -> DataFrame:
     """Cleaned rows with a positive linear score and a known response rate."""
     return clean.filter(

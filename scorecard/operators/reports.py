@@ -122,26 +122,6 @@ def topic_scores(
     return passed.select(*group_cols, *scores)
 
 
-def group_score(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    value: str = "linear_mean_value",
-    minimum: int = MIN_SURVEYS,
-) -> DataFrame:
-    """One gated mean of ``value`` per group, rounded half up, as ``score``."""
-    entity = [c for c in GATE_ENTITY if c not in group_cols]
-    first = rows.groupBy(*group_cols, *entity).agg(
-        F.sum(as_value_decimal(value)).alias("_n"),
-        F.count(value).alias("_d"),
-        F.max(VOLUME).alias("_volume"),
-    )
-    second = first.groupBy(*group_cols).agg(
-        F.sum("_n").alias("_n"), F.sum("_d").alias("_d"), F.sum("_volume").alias("_volume")
-    )
-    passed = second.filter(F.col("_volume") >= minimum)
-    return passed.select(*group_cols, units_to_value(ratio_rounded_units(F.col("_n"), F.col("_d"))).alias("score"))
-
-
 def weighted_mean(
     rows: DataFrame,
     group_cols: Sequence[str],

@@ -102,19 +102,6 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_keys(star.geography, star.hospital, star.measure, star.survey, star.fact())
 
 
-def write_star_schema(star: StarSchema, out_dir: str) -> dict[str, str]:
-    """Write the four dimensions and the fact as parquet tables under ``out_dir``."""
-    paths = {
-        "dim_geography": star.geography,
-        "dim_hospital": star.hospital,
-        "dim_measure": star.measure,
-        "dim_survey": star.survey,
-    }
-    written = {name: write_table(df, f"{out_dir}/{name}") for name, df in paths.items()}
-    written["fact_survey"] = write_table(star.fact(), f"{out_dir}/fact_survey")
-    return written
-
-
 def assert_fact_keys_found(spark: SparkSession, paths: dict[str, str]) -> None:
     """Fail when a stored fact key is NULL or missing from its stored dimension."""
     t = {name: read_table(spark, p) for name, p in paths.items()}
