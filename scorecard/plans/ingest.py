@@ -138,6 +138,12 @@ def survey_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return passed
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per reason and delivered file, to find broken deliveries."""
+    held = survey_quarantine(spark, data_dir)
+    return held.groupBy("reason", "source_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
 # --- registry and redeliveries -------------------------------------------------
 
 
@@ -216,3 +222,5 @@ SURVEY_REDELIVERY_MERGE_SQL = f"""WITH {CLEAN_ROWS_CTE},
     d AS (SELECT DISTINCT * FROM survey_clean),
     ranked AS (SELECT *, max(received_at) OVER (PARTITION BY {_KEY_SQL}) AS latest FROM d)
 SELECT * EXCLUDE (latest) FROM ranked WHERE received_at = latest"""
+QUARANTINE_SUMMARY_SQL = f"""SELECT reason, source_file, count(*) AS rows
+FROM ({SURVEY_QUARANTINE_SQL}) GROUP BY reason, source_file"""

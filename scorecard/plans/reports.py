@@ -10,9 +10,10 @@ the first step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorecard.functions.numbers import units_to_value, value_to_units
 from scorecard.functions.text import contains_ignoring_ascii_case, equals_ignoring_case_and_space
 from scorecard.operators.keys import with_position
 from scorecard.operators.reports import (
@@ -225,6 +226,24 @@ def hospital_scores_export(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_csv(spark, path, schema=report.schema)
 
 
+TREND_GROUP = ["hospital_id", "hospital_name", "measure_start_date"]
+OVERALL_TOPIC = [t for t in TOPICS if t[1] == "overall_score"]
+
+
+def hospital_overall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's gated overall score per reporting period and its change since the last one.
+
+    Scores are gated per hospital and period like the hospital report. The
+    previous period is the hospital's latest earlier reported period; the
+    window runs per hospital, whose rows are one per period.
+    """
+    rows = _report_rows(spark, data_dir).filter(F.col("linear_mean_value") > 0)
+    per_period = topic_scores(rows, TREND_GROUP, OVERALL_TOPIC)
+    previous = F.lag("overall_score").over(Window.partitionBy("hospital_id").orderBy(F.col("measure_start_date").asc_nulls_first()))
+    change = units_to_value(value_to_units("overall_score") - value_to_units(previous))
+    return per_period.select(*TREND_GROUP, "overall_score", previous.alias("previous_overall_score"), change.alias("change"))
+
+
 # --- SQL statements of the results -----------------------------------------
 
 
@@ -339,3 +358,10 @@ SELECT (SELECT city FROM pick) AS city, CAST(avg(patient_survey_star_rating) AS
 FROM chosen"""
 HOSPITAL_SCORES_EXPORT_SQL = HOSPITAL_SCORES_SQL
 STATE_SCORES_EXPORT_SQL = STATE_SCORES_WEIGHTED_SQL
+HOSPITAL_OVERALL_TREND_SQL = with_star(
+    "\n, qual AS (SELECT * FROM star_join WHERE linear_mean_value > 0),\n"
+    + f"    scored AS ({_scores_sql(TREND_GROUP, 'qual', OVERALL_TOPIC)})\n"
+    + """SELECT *, lag(overall_score) OVER w AS previous_overall_score,
+       round(overall_score - lag(overall_score) OVER w, 2) AS change
+FROM scored WINDOW w AS (PARTITION BY hospital_id ORDER BY measure_start_date ASC NULLS FIRST)"""
+).replace("\n, qual", ",\n    qual", 1).replace(")\n,", "),", 1)
