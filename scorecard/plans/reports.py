@@ -244,6 +244,31 @@ def hospital_overall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_period.select(*TREND_GROUP, "overall_score", previous.alias("previous_overall_score"), change.alias("change"))
 
 
+def state_topic_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and topic score, the best and the worst gated hospital.
+
+    Hospital scores are unpivoted to one row per hospital and topic; the
+    best and worst pick is a ``max``/``min`` over a struct (score, then the
+    smaller hospital id on ties), aggregated partially before the shuffle.
+    """
+    scores = hospital_scores(spark, data_dir)
+    score_cols = [c for _, c in TOPICS]
+    long = scores.select("state", "hospital_id", *score_cols).unpivot(
+        ["state", "hospital_id"], score_cols, "topic", "score"
+    ).filter(F.col("score").isNotNull())
+    best = F.max(F.struct(F.col("score"), (-F.col("hospital_id")).alias("neg_id")))
+    worst = F.min(F.struct(F.col("score"), F.col("hospital_id").alias("id")))
+    picked = long.groupBy("state", "topic").agg(best.alias("_best"), worst.alias("_worst"))
+    return picked.select(
+        "state",
+        "topic",
+        (-F.col("_best.neg_id")).alias("best_hospital_id"),
+        F.col("_best.score").alias("best_score"),
+        F.col("_worst.id").alias("worst_hospital_id"),
+        F.col("_worst.score").alias("worst_score"),
+    )
+
+
 # --- SQL statements of the results -----------------------------------------
 
 
@@ -365,3 +390,16 @@ HOSPITAL_OVERALL_TREND_SQL = with_star(
        round(overall_score - lag(overall_score) OVER w, 2) AS change
 FROM scored WINDOW w AS (PARTITION BY hospital_id ORDER BY measure_start_date ASC NULLS FIRST)"""
 ).replace("\n, qual", ",\n    qual", 1).replace(")\n,", "),", 1)
+_TOPIC_ROWS = " UNION ALL ".join(
+    f"SELECT state, hospital_id, '{c}' AS topic, {c} AS score FROM scores WHERE {c} IS NOT NULL" for _, c in TOPICS
+)
+STATE_TOPIC_EXTREMES_SQL = f"""WITH scores AS ({HOSPITAL_SCORES_SQL}),
+    long AS ({_TOPIC_ROWS}),
+    best AS (SELECT state, topic, max(score) AS best_score FROM long GROUP BY ALL),
+    worst AS (SELECT state, topic, min(score) AS worst_score FROM long GROUP BY ALL)
+SELECT b.state, b.topic,
+       (SELECT min(hospital_id) FROM long l WHERE l.state IS NOT DISTINCT FROM b.state AND l.topic = b.topic AND l.score = b.best_score) AS best_hospital_id,
+       b.best_score,
+       (SELECT min(hospital_id) FROM long l WHERE l.state IS NOT DISTINCT FROM b.state AND l.topic = b.topic AND l.score = w.worst_score) AS worst_hospital_id,
+       w.worst_score
+FROM best b JOIN worst w ON b.state IS NOT DISTINCT FROM w.state AND b.topic = w.topic"""
