@@ -109,3 +109,7 @@ EXISTS_FILTER_SQL = with_star(
     "(SELECT 1 FROM fact_survey f WHERE f.hospital_id = h.hospital_id AND f.patient_survey_star_rating IS NOT NULL)"
 )
 PREVIEW_ROWS_SQL = "SELECT DISTINCT provider_id FROM survey_rows WHERE provider_id IS NOT NULL ORDER BY provider_id LIMIT 20"
+# Exact counts that the estimates of approx_distinct_per_group approximate.
+DISTINCT_PER_STATE_EXACT_SQL = with_star(
+    "SELECT state, count(DISTINCT hospital_id) AS hospitals, count(DISTINCT provider_id) AS providers FROM star_join GROUP BY state"
+)
