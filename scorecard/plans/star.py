@@ -147,7 +147,7 @@ def _split_loads(clean: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def extended_star_schema(clean: DataFrame, cutoff: str = INCREMENTAL_CUTOFF) -> tuple[StarSchema, DataFrame]:
     """Dimensions over the first load, extended with the grains of all rows.
 
-    First-load grains keep the ids their contracts give over first-load rows;
+    First-load grains keep the ids they get from the first-load rows alone;
     grains first seen later are numbered after them in grain order. Returns
     the extended schema (over all rows) and the second-load rows.
     """
