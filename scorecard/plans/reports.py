@@ -152,7 +152,7 @@ def city_star_rating(spark: SparkSession, data_dir: str, city: str | None = None
 
 
 def state_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State topic scores under the original semantics, for reconciling with earlier reports.
+    """State topic scores under the earlier report rules, for reconciling with reports made by them.
 
     Missing numbers count as zero, the survey dimension is matched on
     question and answer only (each row repeats once per footnote variant),
