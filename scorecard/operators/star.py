@@ -99,6 +99,12 @@ class StarSchema:
     measure: DataFrame
     survey: DataFrame
 
+    def __post_init__(self) -> None:
+        # Each dimension's size is checked once, here; a small one carries a
+        # broadcast hint into every join below, a large one is shuffle-joined.
+        for name in ("geography", "hospital", "measure", "survey"):
+            setattr(self, name, broadcast_if_small(getattr(self, name)))
+
     def keyed_rows(
         self,
         rows: DataFrame | None = None,
@@ -117,15 +123,15 @@ class StarSchema:
         if survey_match not in SURVEY_MATCHES:
             raise ValueError(f"survey_match must be one of {SURVEY_MATCHES}")
         out = _natural(self.clean if rows is None else rows)
-        out = null_safe_join(out, self.geography.select("country_id", *GEOGRAPHY_GRAIN), GEOGRAPHY_GRAIN)
-        out = null_safe_join(out, self.hospital.select("hospital_id", *HOSPITAL_GRAIN), HOSPITAL_GRAIN)
-        out = null_safe_join(out, self.measure.select("measure_id", *MEASURE_GRAIN), MEASURE_GRAIN)
+        sized = {"broadcast_right": False}
+        out = null_safe_join(out, self.geography.select("country_id", *GEOGRAPHY_GRAIN), GEOGRAPHY_GRAIN, **sized)
+        out = null_safe_join(out, self.hospital.select("hospital_id", *HOSPITAL_GRAIN), HOSPITAL_GRAIN, **sized)
+        out = null_safe_join(out, self.measure.select("measure_id", *MEASURE_GRAIN), MEASURE_GRAIN, **sized)
         surveys = self.survey if survey is None else survey
         if survey_match == "null_safe":
-            return null_safe_join(out, surveys, SURVEY_GRAIN)
+            return null_safe_join(out, surveys, SURVEY_GRAIN, **sized)
         if survey_match == "strict":
-            renamed = surveys.select(*[F.col(c).alias(f"_s_{c}") for c in surveys.columns])
-            side = broadcast_if_small(renamed)
+            side = surveys.select(*[F.col(c).alias(f"_s_{c}") for c in surveys.columns])
             cond = None
             for c in SURVEY_GRAIN:
                 e = F.col(c) == F.col(f"_s_{c}")
@@ -134,7 +140,7 @@ class StarSchema:
             return out.join(side, cond, "inner").select(*out.columns, *extra)
         pair = ["survey_question", "answer_description"]
         variants = surveys.drop("patient_survey_star_rating_footnote")
-        return null_safe_join(out, variants, pair)
+        return null_safe_join(out, variants, pair, **sized)
 
     def fact(self, rows: DataFrame | None = None, survey_match: str = "null_safe") -> DataFrame:
         """The fact table: four keys, five typed values and two footnotes per row."""
