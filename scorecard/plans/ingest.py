@@ -190,6 +190,44 @@ def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_current(spark, target, rows.schema)
 
 
+def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value columns that a later delivery changed, per hospital, measure and period.
+
+    Per merge key, the earliest and the latest delivered row are picked with
+    a ``min`` and a ``max`` over a struct led by the receipt time (aggregated
+    partially before the shuffle, so copies of one row never pile up in a
+    task). Keys whose earliest and latest rows came in different files are
+    compared on the five value columns; each column that differs, NULL
+    counting as a value, gives one row with both values.
+    """
+    clean = cleaned_rows(spark, data_dir)
+    values = list(VALUE_TYPES)
+    rest = [c for c in clean.columns if c != "received_at"]
+    version = F.struct(F.col("received_at"), *[F.col(c) for c in rest])
+    keys = [e.alias(c) for e, c in zip(merge_key_columns(), MERGE_KEY)]
+    pairs = clean.groupBy(*keys).agg(F.min(version).alias("_first"), F.max(version).alias("_latest"))
+    redelivered = pairs.filter(~F.col("_first.source_file").eqNullSafe(F.col("_latest.source_file")))
+    changes = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_first.{c}").cast("double").alias("first_value"),
+                F.col(f"_latest.{c}").cast("double").alias("latest_value"),
+            )
+            for c in values
+        ]
+    )
+    long = redelivered.select(
+        *MERGE_KEY,
+        F.col("_first.source_file").alias("first_file"),
+        F.col("_latest.source_file").alias("latest_file"),
+        F.inline(changes),
+    )
+    return long.filter(~F.col("first_value").eqNullSafe(F.col("latest_value"))).select(
+        *MERGE_KEY, "column_name", "first_value", "latest_value", "first_file", "latest_file"
+    )
+
+
 # --- SQL statements of the results -----------------------------------------
 
 SURVEY_CLEAN_SQL = f"WITH {CLEAN_ROWS_CTE}\nSELECT * FROM survey_clean"
