@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from scorecard.llm import decontaminate, language_id, near_duplicates, packing, quality, secret_scan, token_counts, token_store, toxicity
+from scorecard.llm import decontaminate, language_id, near_duplicates, nearest_neighbours, packing, quality, secret_scan, token_counts, token_store, toxicity
 from scorecard.llm.samples import remainder
 from scorecard.llm.tokens import load
 from scorecard.session import new_work_dir
@@ -109,3 +109,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the smallest doc_id of its near-duplicate group, and whether it is that document."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for each vector whose vec_id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
