@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorecard.llm import decontaminate, near_duplicates, packing, secret_scan, toxicity
 from scorecard.llm.tokens import load
+from scorecard.operators.joins import broadcast_if_small
 from scorecard.session import new_work_dir
 from scorecard.sources.tables import read_table, replace_table, table_path
 
@@ -28,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
     groups = near_duplicates.near_duplicates(docs)
     dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(replace_table(dropped, new_work_dir(spark, "duplicates")), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(replace_table(dropped, new_work_dir(spark, "duplicates"))), "doc_id", "left_anti")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
