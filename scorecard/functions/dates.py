@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
-FOUR_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+TWO_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
+FOUR_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def parse_period_date(col: Column | str) -> Column:

@@ -8,7 +8,8 @@ the full grain, so it has exactly one row per cleaned row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ STAR_JOIN_COLUMNS = [
     "patient_survey_star_rating",
 ]
 
+# What tells one hospital campus from another in the cleaned rows.
+HOSPITAL_ATTRIBUTES = ["provider_id", "hospital_name", "city", "location", "state", "zip_code"]
+
 SURVEY_MATCHES = ("null_safe", "strict", "question_answer")
 
 
@@ -89,21 +93,53 @@ def dim_survey(clean: DataFrame) -> DataFrame:
     return build_dimension(_natural(clean), SURVEY_GRAIN, "survey_id")
 
 
-@dataclass
 class StarSchema:
-    """Cleaned rows and the four dimensions built from them."""
+    """Cleaned rows and the four dimensions over them.
 
-    clean: DataFrame
-    geography: DataFrame
-    hospital: DataFrame
-    measure: DataFrame
-    survey: DataFrame
+    A dimension that isn't given is built from the rows on first use, so a
+    report pays only for those it reads. A small one carries a broadcast hint
+    into every join; a large one is shuffle-joined.
+    """
 
-    def __post_init__(self) -> None:
-        # Each dimension's size is checked once, here; a small one carries a
-        # broadcast hint into every join below, a large one is shuffle-joined.
-        for name in ("geography", "hospital", "measure", "survey"):
-            setattr(self, name, broadcast_if_small(getattr(self, name)))
+    def __init__(
+        self,
+        clean: DataFrame,
+        geography: DataFrame | None = None,
+        hospital: DataFrame | None = None,
+        measure: DataFrame | None = None,
+        survey: DataFrame | None = None,
+    ) -> None:
+        self.clean = clean
+        self._given = {"geography": geography, "hospital": hospital, "measure": measure, "survey": survey}
+
+    def _dimension(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        given = self._given[name]
+        return broadcast_if_small(build() if given is None else given)
+
+    @cached_property
+    def geography(self) -> DataFrame:
+        return self._dimension("geography", lambda: dim_geography(self.clean))
+
+    @cached_property
+    def hospital(self) -> DataFrame:
+        return self._dimension("hospital", lambda: dim_hospital(self.clean, self.geography))
+
+    @cached_property
+    def measure(self) -> DataFrame:
+        return self._dimension("measure", lambda: dim_measure(self.clean))
+
+    @cached_property
+    def survey(self) -> DataFrame:
+        return self._dimension("survey", lambda: dim_survey(self.clean))
+
+    def with_hospital_ids(self, rows: DataFrame) -> DataFrame:
+        """Aggregated rows of ``by_hospital`` with the dimension's id in place of the hospital's attributes."""
+        sites = null_safe_join(
+            self.hospital, self.geography.select("country_id", "state", "zip_code"), ["country_id"], broadcast_right=False
+        )
+        ids = sites.select(F.col("hospital_id").alias("_id"), F.struct(*HOSPITAL_ATTRIBUTES).alias("_site"))
+        found = rows.join(broadcast_if_small(ids), rows["hospital_id"] == ids["_site"])
+        return found.withColumn("hospital_id", F.col("_id")).select(*rows.columns)
 
     def keyed_rows(
         self,
@@ -146,58 +182,19 @@ class StarSchema:
         """The fact table: four keys, five typed values and two footnotes per row."""
         return self.keyed_rows(rows, survey_match).select(*FACT_COLUMNS)
 
-    def star_rows(
-        self,
-        rows: DataFrame | None = None,
-        survey: DataFrame | None = None,
-        extra: tuple[str, ...] = (),
-    ) -> DataFrame:
-        """The denormalized fact in one pass over the cleaned rows.
-
-        Equal to ``denormalize(fact, ...)``: each key points back to the
-        dimension row holding exactly the row's own attributes. ``extra``
-        names further columns to keep, such as flags from ``survey``.
-        """
-        keyed = self.keyed_rows(rows, survey=survey)
-        return keyed.select(*STAR_JOIN_COLUMNS, "country_id", "measure_id", "survey_id", *extra)
-
 
 def build_star_schema(clean: DataFrame) -> StarSchema:
-    """Build the four dimensions from cleaned survey rows."""
-    geography = dim_geography(clean)
-    return StarSchema(
-        clean=clean,
-        geography=geography,
-        hospital=dim_hospital(clean, geography),
-        measure=dim_measure(clean),
-        survey=dim_survey(clean),
-    )
-
+    """The star schema over cleaned survey rows."""
+    return StarSchema(clean)
 
-def _lookup(fact: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    side = broadcast_if_small(dim.select(key, *cols))
-    return fact.join(side, key, "inner")
 
+def by_hospital(clean: DataFrame) -> DataFrame:
+    """Cleaned rows with their natural attributes and these of their hospital as ``hospital_id``.
 
-def denormalize(
-    fact: DataFrame,
-    geography: DataFrame,
-    hospital: DataFrame,
-    measure: DataFrame,
-    survey: DataFrame,
-) -> DataFrame:
-    """Join a stored fact to its four dimensions for reporting."""
-    out = _lookup(fact, hospital, "hospital_id", ["provider_id", "hospital_name"])
-    out = _lookup(out, geography, "country_id", GEOGRAPHY_GRAIN)
-    out = _lookup(out, measure, "measure_id", MEASURE_GRAIN)
-    out = _lookup(out, survey, "survey_id", SURVEY_GRAIN)
-    return out.select(*STAR_JOIN_COLUMNS)
-
-
-def attach_geography(fact: DataFrame, geography: DataFrame) -> DataFrame:
-    """Each fact row with the state, city and ZIP code of its ``country_id``."""
-    side = broadcast_if_small(geography.select("country_id", *GEOGRAPHY_GRAIN))
-    return fact.join(side, "country_id", "inner").select(*fact.columns, *GEOGRAPHY_GRAIN)
+    Reports group by it as it is, without joining any dimension to the rows;
+    ``StarSchema.with_hospital_ids`` then puts in the ids of the result.
+    """
+    return _natural(clean).withColumn("hospital_id", F.struct(*HOSPITAL_ATTRIBUTES))
 
 
 def duplicate_keys(dim: DataFrame, key: str) -> DataFrame:

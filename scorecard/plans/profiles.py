@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecard.operators import profile
+from scorecard.operators.joins import null_safe_join
+from scorecard.operators.star import by_hospital
 from scorecard.plans.common import cleaned_rows, star_schema, survey_rows, with_star
+from scorecard.schema import MEASURE_GRAIN
 from scorecard.sources.tables import read_input
 
 
@@ -23,34 +26,36 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean response rate per measure of the measure dimension."""
-    fact = star_schema(spark, data_dir).fact()
-    return (
-        fact.filter(F.col("survey_response_rate_percent").isNotNull())
-        .groupBy("measure_id")
+    star = star_schema(spark, data_dir)
+    rows = star.clean.withColumnRenamed("measure_id", "source_measure_id")
+    means = (
+        rows.filter(F.col("survey_response_rate_percent").isNotNull())
+        .groupBy(*MEASURE_GRAIN)
         .agg(F.avg("survey_response_rate_percent").alias("avg_response_rate"))
     )
+    return null_safe_join(means, star.measure, MEASURE_GRAIN, broadcast_right=False).select("measure_id", "avg_response_rate")
 
 
 def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct response rates in the fact."""
-    fact = star_schema(spark, data_dir).fact()
-    return fact.agg(F.count_distinct("survey_response_rate_percent").alias("n_distinct"))
+    return cleaned_rows(spark, data_dir).agg(F.count_distinct("survey_response_rate_percent").alias("n_distinct"))
 
 
 def distinct_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct response rates per hospital: one value means the hospital determines it."""
-    fact = star_schema(spark, data_dir).fact()
-    return profile.distinct_per_group(fact, ["hospital_id"], "survey_response_rate_percent")
+    star = star_schema(spark, data_dir)
+    counted = profile.distinct_per_group(by_hospital(star.clean), ["hospital_id"], "survey_response_rate_percent")
+    return star.with_hospital_ids(counted)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, non-null count, minimum and maximum of the fact's response rate."""
-    return profile.column_profile(star_schema(spark, data_dir).fact(), "survey_response_rate_percent")
+    return profile.column_profile(cleaned_rows(spark, data_dir), "survey_response_rate_percent")
 
 
 def approx_distinct_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct hospitals and provider numbers per state, from mergeable sketches."""
-    rows = star_schema(spark, data_dir).star_rows()
+    rows = by_hospital(cleaned_rows(spark, data_dir))
     return profile.approx_distinct_per_group(
         rows, ["state"], {"approx_hospitals": "hospital_id", "approx_providers": "provider_id"}
     )
@@ -71,9 +76,8 @@ def matched_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def exists_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals with at least one reported star rating."""
     star = star_schema(spark, data_dir)
-    return profile.having_any(
-        star.hospital, star.fact(), "hospital_id", F.col("patient_survey_star_rating").isNotNull()
-    )
+    rated = by_hospital(star.clean).filter(F.col("patient_survey_star_rating").isNotNull())
+    return star.hospital.join(star.with_hospital_ids(rated.select("hospital_id").distinct()), "hospital_id", "left_semi")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

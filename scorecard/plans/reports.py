@@ -1,7 +1,7 @@
-"""Score reports over the star schema.
+"""Score reports over the cleaned survey rows.
 
-All reports read the denormalized fact with topic flags taken from the
-survey dimension (each distinct question is matched once, not each row).
+Rows are aggregated by their own attributes; reports per hospital look up the
+dimension's ids for the few result rows, and reports per state need none.
 Aggregation runs in two steps: per report group and gate entity (hospital
 and period) with map-side partial sums, then per report group. The hot
 provider is many hospitals, so no entity holds a large share of rows after
@@ -20,6 +20,7 @@ from scorecard.operators.reports import (
     GATE_ENTITY,
     plain_mean,
     tag_topics,
+    topic_flags,
     top_k,
     top_k_with_overall,
     topic_flag,
@@ -27,7 +28,7 @@ from scorecard.operators.reports import (
     volume_gate,
     weighted_mean as weighted_mean_by,
 )
-from scorecard.operators.star import StarSchema, attach_geography, build_star_schema
+from scorecard.operators.star import StarSchema, build_star_schema, by_hospital
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
     STAR_CTES,
@@ -49,81 +50,76 @@ OVERALL_LABEL = "All States Average"
 DEFAULT_DRILLDOWN_STATE = "TX"
 
 
-def tagged_star_rows(star: StarSchema) -> DataFrame:
-    """Denormalized fact rows carrying one topic flag per topic."""
-    flags = tuple(topic_flag(label) for label, _ in TOPICS)
-    return star.star_rows(survey=tag_topics(star.survey), extra=flags)
-
-
-def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_star_rows(star_schema(spark, data_dir))
+def tagged_rows(clean: DataFrame) -> DataFrame:
+    """Cleaned rows by hospital, carrying one flag per topic."""
+    return by_hospital(clean).withColumns(topic_flags("survey_question"))
 
 
 def min_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed surveys per hospital, each hospital and period once, against the minimum."""
     star = star_schema(spark, data_dir)
-    return volume_gate(star.star_rows(), ["hospital_id"], flag=True)
+    return star.with_hospital_ids(volume_gate(by_hospital(star.clean), ["hospital_id"], flag=True))
 
 
-def hospital_scores_from(rows: DataFrame) -> DataFrame:
+def hospital_scores_from(star: StarSchema) -> DataFrame:
     """Ten gated topic scores per hospital over positive linear scores."""
-    qualifying = rows.filter(F.col("linear_mean_value") > 0)
-    return topic_scores(qualifying, HOSPITAL_COLUMNS, TOPICS)
+    qualifying = tagged_rows(star.clean.filter(F.col("linear_mean_value") > 0))
+    return star.with_hospital_ids(topic_scores(qualifying, HOSPITAL_COLUMNS, TOPICS))
 
 
 def hospital_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topic scores per hospital with enough surveys."""
-    return hospital_scores_from(_report_rows(spark, data_dir))
+    return hospital_scores_from(star_schema(spark, data_dir))
 
 
-def state_scores_from(rows: DataFrame, weighted: bool = False) -> DataFrame:
+def state_scores_from(clean: DataFrame, weighted: bool = False) -> DataFrame:
     """Six gated topic scores per state, plain or weighted by completed surveys."""
-    qualifying = rows.filter(F.col("linear_mean_value").isNotNull())
+    qualifying = tagged_rows(clean.filter(F.col("linear_mean_value").isNotNull()))
     weight = "number_of_completed_surveys" if weighted else None
     return topic_scores(qualifying, ["state"], STATE_TOPICS, weight=weight)
 
 
 def state_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six topic scores per state, plain means."""
-    return state_scores_from(_report_rows(spark, data_dir))
+    return state_scores_from(cleaned_rows(spark, data_dir))
 
 
 def state_scores_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six topic scores per state, weighted by completed surveys."""
-    return state_scores_from(_report_rows(spark, data_dir), weighted=True)
+    return state_scores_from(cleaned_rows(spark, data_dir), weighted=True)
 
 
 def hospital_question_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital and linear-score question, the mean in that question's topic column."""
-    rows = _report_rows(spark, data_dir).filter(
+    star = star_schema(spark, data_dir)
+    rows = tagged_rows(star.clean).filter(
         F.col("linear_mean_value").isNotNull()
         & contains_ignoring_ascii_case("survey_question", "linear mean score")
     )
-    scores = topic_scores(rows, [*HOSPITAL_COLUMNS, "survey_question"], TOPICS)
+    scores = star.with_hospital_ids(topic_scores(rows, [*HOSPITAL_COLUMNS, "survey_question"], TOPICS))
     return scores.select(*HOSPITAL_COLUMNS, *[c for _, c in TOPICS], "survey_question")
 
 
-def state_weighted_rates(star: StarSchema) -> DataFrame:
+def state_weighted_rates(clean: DataFrame) -> DataFrame:
     """Response rate per state weighted by completed surveys, rounded to two places."""
-    rows = attach_geography(star.fact(), star.geography)
     return weighted_mean_by(
-        rows, ["state"], "survey_response_rate_percent", "number_of_completed_surveys", "avg_survey_response_rate"
+        clean, ["state"], "survey_response_rate_percent", "number_of_completed_surveys", "avg_survey_response_rate"
     )
 
 
 def weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate per state weighted by completed surveys."""
-    return state_weighted_rates(star_schema(spark, data_dir))
+    return state_weighted_rates(cleaned_rows(spark, data_dir))
 
 
-def weighted_state_top3_from(star: StarSchema) -> DataFrame:
+def weighted_state_top3_from(clean: DataFrame) -> DataFrame:
     """The three best states by weighted response rate, then the all-states average."""
-    return top_k_with_overall(state_weighted_rates(star), "state", "avg_survey_response_rate", 3, OVERALL_LABEL)
+    return top_k_with_overall(state_weighted_rates(clean), "state", "avg_survey_response_rate", 3, OVERALL_LABEL)
 
 
 def weighted_state_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three best states by weighted response rate plus the average, written as CSV."""
-    report = weighted_state_top3_from(star_schema(spark, data_dir))
+    report = weighted_state_top3_from(cleaned_rows(spark, data_dir))
     path = write_csv(report, f"{output_dir(spark, 'weighted_state_top3', out_dir)}/report", single_file=True)
     return read_csv(spark, path, schema=report.schema)
 
@@ -133,8 +129,7 @@ def city_star_rating(spark: SparkSession, data_dir: str, city: str | None = None
 
     Without ``city`` the city with the most survey rows is used.
     """
-    star = star_schema(spark, data_dir)
-    rows = star.star_rows()
+    rows = by_hospital(cleaned_rows(spark, data_dir))
     if city is None:
         top = rows.groupBy("city").count().orderBy(F.col("count").desc(), F.col("city").asc_nulls_last()).first()
         city = top["city"] if top is not None else ""
@@ -167,29 +162,31 @@ def state_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_scores(rows, ["state"], STATE_TOPICS, gate="row_sum")
 
 
-def _state_plain_rates(star: StarSchema) -> DataFrame:
-    rows = attach_geography(star.fact(), star.geography)
-    return plain_mean(rows, ["state"], "survey_response_rate_percent", "avg_survey_response_rate")
+def _state_plain_rates(clean: DataFrame) -> DataFrame:
+    return plain_mean(clean, ["state"], "survey_response_rate_percent", "avg_survey_response_rate")
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three states with the highest plain mean response rate."""
-    rates = _state_plain_rates(star_schema(spark, data_dir))
+    rates = _state_plain_rates(cleaned_rows(spark, data_dir))
     return top_k(rates, "avg_survey_response_rate", 3, ["state"])
 
 
 def top_states_with_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best states by plain mean response rate, then the mean over all states."""
-    rates = _state_plain_rates(star_schema(spark, data_dir))
+    rates = _state_plain_rates(cleaned_rows(spark, data_dir))
     return top_k_with_overall(rates, "state", "avg_survey_response_rate", 3, OVERALL_LABEL)
 
 
 def state_drilldown(spark: SparkSession, data_dir: str, state: str = DEFAULT_DRILLDOWN_STATE) -> DataFrame:
     """The hundred lowest linear scores of one state, with hospital and question."""
-    rows = star_schema(spark, data_dir).star_rows().filter(
-        (F.col("state") == state)
-        & F.col("linear_mean_value").isNotNull()
-        & contains_ignoring_ascii_case("survey_question", "linear mean score")
+    star = star_schema(spark, data_dir)
+    rows = star.with_hospital_ids(
+        by_hospital(star.clean).filter(
+            (F.col("state") == state)
+            & F.col("linear_mean_value").isNotNull()
+            & contains_ignoring_ascii_case("survey_question", "linear mean score")
+        )
     )
     cols = ["hospital_id", "hospital_name", "source_measure_id", "measure_start_date", "survey_question", "linear_mean_value"]
     order = [
@@ -237,8 +234,9 @@ def hospital_overall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     previous period is the hospital's latest earlier reported period; the
     window runs per hospital, whose rows are one per period.
     """
-    rows = _report_rows(spark, data_dir).filter(F.col("linear_mean_value") > 0)
-    per_period = topic_scores(rows, TREND_GROUP, OVERALL_TOPIC)
+    star = star_schema(spark, data_dir)
+    rows = tagged_rows(star.clean.filter(F.col("linear_mean_value") > 0))
+    per_period = star.with_hospital_ids(topic_scores(rows, TREND_GROUP, OVERALL_TOPIC))
     previous = F.lag("overall_score").over(Window.partitionBy("hospital_id").orderBy(F.col("measure_start_date").asc_nulls_first()))
     change = units_to_value(value_to_units("overall_score") - value_to_units(previous))
     return per_period.select(*TREND_GROUP, "overall_score", previous.alias("previous_overall_score"), change.alias("change"))

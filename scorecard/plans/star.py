@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from scorecard.operators.keys import extend_keys, with_surrogate_key
 from scorecard.operators.star import (
+    STAR_JOIN_COLUMNS,
     StarSchema,
-    attach_geography,
     build_star_schema,
     check_keys,
-    denormalize,
 )
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
@@ -31,7 +30,7 @@ from scorecard.plans.common import (
     star_schema,
     survey_rows,
 )
-from scorecard.schema import COUNTRY_NAME, GEOGRAPHY_GRAIN, HOSPITAL_GRAIN, MEASURE_GRAIN, SURVEY_GRAIN
+from scorecard.schema import COUNTRY_NAME, FACT_COLUMNS, GEOGRAPHY_GRAIN, HOSPITAL_GRAIN, MEASURE_GRAIN, SURVEY_GRAIN
 from scorecard.sources.tables import read_table, write_table
 
 # Rows received before this instant form the first load of an incremental build.
@@ -80,14 +79,12 @@ def fact_question_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined back to its four dimensions for reporting."""
-    star = star_schema(spark, data_dir)
-    return denormalize(star.fact(), star.geography, star.hospital, star.measure, star.survey)
+    return star_schema(spark, data_dir).keyed_rows().select(*STAR_JOIN_COLUMNS)
 
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the state, city and ZIP code of its geography."""
-    star = star_schema(spark, data_dir)
-    return attach_geography(star.fact(), star.geography)
+    return star_schema(spark, data_dir).keyed_rows().select(*FACT_COLUMNS, *GEOGRAPHY_GRAIN)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

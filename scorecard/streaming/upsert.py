@@ -22,11 +22,12 @@ from scorecard.session import checkpoint_root
 PARTITION_COLUMN = "measure_start_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds data files or partitions, with or without a success marker."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS"))
+    return fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def upsert_latest(
     """
     spark = updates.sparkSession
     columns = updates.columns
-    if not _exists(spark, path):
+    if not _has_rows(spark, path):
         fresh = latest_per_key(updates, keys, ts)
         fresh.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return

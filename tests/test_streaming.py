@@ -11,7 +11,6 @@ from scorecard.operators.clean import clean_survey
 from scorecard.operators.merge import latest_per_key
 from scorecard.plans.ingest import merge_key_columns
 from scorecard.plans.reports import state_weighted_rates
-from scorecard.plans.common import star_schema
 from scorecard.schema import clean_schema
 from scorecard.sources.tables import read_input
 from scorecard.streaming.jobs import (
@@ -53,7 +52,7 @@ def test_stream_ingest_appends_each_row_once(spark, small_dir, arrivals, tmp_pat
 def test_stream_state_rates_equal_the_batch_report(spark, small_dir, arrivals, tmp_path):
     _run_twice(start_state_response_rates, spark, arrivals, str(tmp_path / "out"), str(tmp_path / "cp"))
     got = rows_of_spark(spark.read.parquet(str(tmp_path / "out")))
-    want = rows_of_spark(state_weighted_rates(star_schema(spark, small_dir)))
+    want = rows_of_spark(state_weighted_rates(clean_survey(read_input(spark, small_dir, "survey_rows"))))
     assert_same_rows(got, want)
 
 
