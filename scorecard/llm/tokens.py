@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,6 +36,21 @@ def load(path: str) -> str:
         return f.read()
 
 
+class _Words(dict):
+    """Packed ids of what stands between two blanks, for vocabularies with end marks."""
+
+    def __init__(self, engine: tiktoken.Encoding):
+        self.encode = engine._encode_single_piece
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
+        ids: list[int] = []
+        for w in _WORDS.findall(plain.lower()):
+            ids += self.encode(w.encode("utf-8", "replace") + b"\xff")
+        packed = self[word] = array("I", ids).tobytes()
+        return packed
+
+
 class TokenIds:
     """Encodes texts to arrays of unsigned 32-bit ids, equal to the library's for the whole text.
 
@@ -59,32 +75,22 @@ class TokenIds:
         letters = byte_letters()
         ends = content["model"].get("end_of_word_suffix") == WORD_END
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        ranks = {}
+        ranks = {}  # an end mark is a byte that no text has; it joins the last byte before any other merge
         for token, i in content["model"]["vocab"].items():
             if token not in self.special:
                 ended = ends and token.endswith(WORD_END) and token != WORD_END
                 letter_part = token[: -len(WORD_END)] if ended else token
                 ranks[bytes(letters[c] for c in letter_part) + b"\xff" * ended] = i
-        if ends:  # the end mark is a byte that no text has; it joins the last byte before any other merge
-            self.words: dict[str, bytes] = {}
         self.ends = ends
         self.engine = tiktoken.Encoding("file", pat_str=WITH_BLANKS, mergeable_ranks=ranks, special_tokens={} if ends else self.special)
-
-    def _word(self, word: str) -> bytes:
-        """Ids of what stands between two blanks, for vocabularies with end marks."""
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids = [i for w in _WORDS.findall(plain) for i in self.engine._encode_single_piece(w.encode("utf-8", "replace") + b"\xff")]
-        return np.array(ids, "<u4").tobytes()
+        self.words = _Words(self.engine)
 
     def _ended(self, text: str) -> np.ndarray:
         for mark, i in self.special.items():
             if mark in text:
                 parts = [self._ended(part) for part in text.split(mark)]
                 return np.concatenate([x for part in parts for x in (np.array([i], "<u4"), part)][1:])
-        pieces = text.split(" ")
-        for word in set(pieces).difference(self.words):
-            self.words[word] = self._word(word)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), "<u4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split(" "))), "<u4")
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; null counts as empty."""
