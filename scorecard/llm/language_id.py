@@ -10,6 +10,7 @@ its words; the language with the shortest code wins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -55,10 +56,13 @@ class ContextTrees:
 
     def __init__(self, languages: list[str], texts: list[list[str]]):
         self.languages = languages
+        if not languages:
+            return
         counted = []
         for own in texts:
-            words, times = np.unique(np.array([w for t in own for w in t.lower().split()] or [""], object).astype(str), return_counts=True)
-            grams, owner, place = _grams(words.tolist())
+            counts = Counter(w for t in own for w in t.lower().split()) or Counter([""])
+            times = np.array(list(counts.values()))
+            grams, owner, place = _grams(list(counts))
             counted.append([self._count(g[(place > 0) & (g >= 0)], times[owner[(place > 0) & (g >= 0)]]) for g in grams])
         kinds = np.array([len(c[0][0]) for c in counted], float)
         totals = np.array([c[0][1].sum() for c in counted], float)
