@@ -138,9 +138,9 @@ def fit_on(known: DataFrame, per_language: int = 300, longest: int = 30_000) ->
     Whole texts of up to ``longest`` characters are sampled. Rows without text
     or language are left out.
     """
-    usable = known.where(F.length("text") <= longest).select("doc_id", "text", "lang")
+    sample = sample_per_class(known.select("doc_id", "text", "lang"), "doc_id", "lang", per_language)
     texts: dict[str, list[str]] = {}
-    for row in sample_per_class(usable, "doc_id", "lang", per_language).collect():
+    for row in sample.where(F.length("text") <= longest).collect():
         texts.setdefault(row.lang, []).append(row.text)
     languages = sorted(texts)
     return ContextTrees(languages, [texts[x] for x in languages])

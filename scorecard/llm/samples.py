@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each label value, the first by a hash of the key.
+    """At most ``per_class`` rows of each of a few label values, chosen by a hash of the key.
 
-    The choice doesn't depend on the partitioning. Rows without a label are left out.
+    The choice doesn't depend on the partitioning. Rows without a label are left
+    out. A class is thinned to half as many rows again as wanted before its rows
+    are put in order, so no task sees a large class whole.
     """
+    labelled = rows.where(F.col(label).isNotNull())
+    sizes = labelled.groupBy(label).count().collect()
+    chance = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
+    kept = F.lit(False)
+    for value, size in sizes:
+        kept = kept | ((F.col(label) == F.lit(value)) & (chance < 1.5 * per_class / size))
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return rows.where(F.col(label).isNotNull()).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_class).drop("_nth")
+    return labelled.where(kept).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_class).drop("_nth")
 
 
 def remainder(key: str, divisor: int) -> Column:

@@ -58,6 +58,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums[:, 0] + self.constant, -50, 50)))
 
 
+def _counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text and how often each occurs."""
+    words = (text or "").lower().split()
+    return np.unique(ngrams(words)[0] if words else np.zeros(0, np.int64), return_counts=True)
+
+
 def fit(texts: Sequence[str | None], toxic: Sequence[int], least_share: float = 0.004, least_ratio: float = 1.5, penalty: float = 1e-3, steps: int = 100) -> ToxicityModel:
     """Fit the model.
 
@@ -67,20 +73,19 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], least_share: float =
     y = np.asarray(toxic, float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(BUCKETS), float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))))
-    rows, columns, counts = [], [], []
-    for i, text in enumerate(texts):
-        if words := (text or "").lower().split():
-            codes, count = np.unique(ngrams(words)[0], return_counts=True)
-            rows.append(np.full(len(codes), i))
-            columns.append(codes)
-            counts.append(count)
-    row, column, count = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, columns, counts))
-    there = [np.bincount(column[y[row] == k], minlength=BUCKETS) + 1.0 for k in (0, 1)]
+    there = np.ones((2, BUCKETS))  # texts of each class that have an n-gram
+    for text, label in zip(texts, toxic):
+        there[int(label), _counts(text)[0]] += 1
     ratio = np.log(there[1] / (y.sum() + 2)) - np.log(there[0] / (len(y) - y.sum() + 2))
-    ratio[(there[0] + there[1] - 2 < max(3, least_share * len(y))) | (np.abs(ratio) < least_ratio)] = 0
-    used = ratio[column] != 0
-    row, column = row[used], column[used]
-    value = count[used] * ratio[column]
+    ratio[(there.sum(axis=0) - 2 < max(3, least_share * len(y))) | (np.abs(ratio) < least_ratio)] = 0
+    rows, columns, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for i, text in enumerate(texts):
+        codes, count = _counts(text)
+        used = ratio[codes] != 0
+        rows.append(np.full(used.sum(), i))
+        columns.append(codes[used])
+        values.append(count[used] * ratio[codes[used]])
+    row, column, value = map(np.concatenate, (rows, columns, values))
     codes, column = np.unique(column, return_inverse=True)
     weight, constant = np.zeros(len(codes)), 0.0
     balance = np.where(y > 0, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
@@ -102,8 +107,8 @@ def fit_on(labelled: DataFrame, per_class: int = 1500, longest: int = 30_000) ->
     Whole texts of up to ``longest`` characters are sampled, so what reaches
     the driver is bounded. Rows without text or label are left out.
     """
-    usable = labelled.where(F.length("text") <= longest).select("doc_id", "text", "toxic")
-    rows = sample_per_class(usable, "doc_id", "toxic", per_class).collect()
+    sample = sample_per_class(labelled.select("doc_id", "text", "toxic"), "doc_id", "toxic", per_class)
+    rows = sample.where(F.length("text") <= longest).collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 
