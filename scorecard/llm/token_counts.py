@@ -15,7 +15,6 @@ chunks are counted on their own and combined by a scan.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
