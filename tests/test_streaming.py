@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
@@ -19,7 +20,7 @@ from scorecard.streaming.jobs import (
     start_redelivery_upsert,
     start_state_response_rates,
 )
-from scorecard.streaming.upsert import read_current
+from scorecard.streaming.upsert import read_current, upsert_latest
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,27 @@ def test_stream_upsert_equals_the_batch_merge(spark, small_dir, arrivals, tmp_pa
     clean = clean_survey(read_input(spark, small_dir, "survey_rows"))
     want = rows_of_spark(latest_per_key(clean, merge_key_columns(), "received_at"))
     assert_same_rows(got, want)
+
+
+def test_stream_reads_a_file_written_long_before_the_newest(spark, small_dir, tmp_path):
+    rows = read_input(spark, small_dir, "survey_rows")
+    source, days, seen_files = str(tmp_path / "files"), 86_400, set()
+    for n, age in ((100, 0), (70, 10), (30, 9)):
+        rows.limit(n).coalesce(1).write.mode("append").parquet(source)
+        for name in os.listdir(source):
+            if name.startswith("part-") and (path := f"{source}/{name}") not in seen_files:
+                seen_files.add(path)
+                os.utime(path, (time.time() - age * days,) * 2)
+        query = start_clean_ingest(spark, source, str(tmp_path / "out"), str(tmp_path / "cp"))
+        assert query.awaitTermination(300)
+    assert cleaned_output(spark, str(tmp_path / "out")).count() == 200
+
+
+def test_upsert_keeps_the_table_without_a_success_marker(spark, small_dir, tmp_path):
+    clean = clean_survey(read_input(spark, small_dir, "survey_rows"))
+    first, later = clean.filter("provider_id < '0000010'"), clean.filter("provider_id >= '0000010'")
+    out = str(tmp_path / "current")
+    upsert_latest(first, out, merge_key_columns(), "received_at")
+    os.remove(f"{out}/_SUCCESS")
+    upsert_latest(later, out, merge_key_columns(), "received_at")
+    assert read_current(spark, out).count() == latest_per_key(clean, merge_key_columns(), "received_at").count()
