@@ -7,7 +7,8 @@ from itertools import islice
 
 import numpy as np
 
-PART = 1 << 20
+PART = 1 << 18  # characters of a text that are split into words at a time
+NEW = 20_000  # words that are worked out at a time
 
 
 class _Numbers(dict):
@@ -24,7 +25,7 @@ class WordTable:
     bounded whatever the texts hold.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 150_000):
         self.compute, self.limit = compute, limit
         self.numbers, self.values = _Numbers(), None
 
@@ -34,8 +35,9 @@ class WordTable:
         known = len(self.numbers)
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > known:
-            new = self.compute(list(islice(self.numbers, known, None)))
-            self.values = new if self.values is None else np.concatenate([self.values, new])
+            words = islice(self.numbers, known, None)
+            new = [self.compute(some) for some in iter(lambda: list(islice(words, NEW)), [])]
+            self.values = np.concatenate(new if self.values is None else [self.values, *new])
         return self.values[at]
 
 
@@ -67,7 +69,7 @@ def word_sums(texts: Sequence[str | None], table: WordTable, width: int) -> tupl
                 starts.append(len(words))
                 owners.append(i)
                 words += found
-            if len(words) > 200_000:
+            if len(words) > 50_000:
                 add()
     add()
     return sums, counts
