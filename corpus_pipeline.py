@@ -19,9 +19,8 @@ from scorecard.sources.tables import read_table, replace_table, table_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones scores as toxic."""
-    labels = read_table(spark, table_path(data_dir, "labels")).select("doc_id", "toxic")
-    texts = read_table(spark, table_path(data_dir, "documents")).select("doc_id", "text")
-    model = toxicity.fit_on(texts.join(labels, "doc_id"))
+    texts, labels = (read_table(spark, table_path(data_dir, name)) for name in ("documents", "labels"))
+    model = toxicity.fit_on(texts, labels)
     return docs.where(toxicity.toxicity(docs, model, F.col("text")) < 0.5)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from scorecard.llm.samples import sample_per_class
+from scorecard.llm.samples import sample_texts
 from scorecard.llm.words import parts
 
 FIGURES = (
@@ -141,12 +141,14 @@ def text_figures(texts: pa.Array) -> pa.Array:
     return pa.array([figures(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
 
-def fit_on(labelled: DataFrame, per_class: int = 10_000) -> QualityModel:
-    """Fit on at most ``per_class`` rows of each quality of (doc_id, text, quality).
+def fit_on(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -> QualityModel:
+    """Fit on at most ``per_class`` documents of each quality.
+
+    ``docs`` holds (doc_id, text), ``labels`` (doc_id, quality) for some of them.
 
     Only the figures of the sampled texts reach the driver.
     """
-    sample = sample_per_class(labelled.select("doc_id", "text", "quality"), "doc_id", "quality", per_class)
+    sample = sample_texts(docs, labels, "quality", per_class)
     rows = sample.select("quality", text_figures("text").alias("figures")).collect()
     return fit(np.array([r.figures for r in rows]).reshape(-1, len(FIGURES)), [r.quality for r in rows])
 

@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its toxicity score, by a model fitted to the labelled documents that aren't held out."""
     docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), remainder("doc_id", 5) == 0
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_on(docs.join(labels, "doc_id"))
+    model = toxicity.fit_on(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its quality score, by a model fitted to the labelled documents that aren't held out."""
     docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), remainder("doc_id", 5) == 0
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
-    model = quality.fit_on(docs.join(labels, "doc_id"))
+    model = quality.fit_on(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -22,6 +22,16 @@ def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> D
     return labelled.where(kept).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_class).drop("_nth")
 
 
+def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """Rows (doc_id, text, label) of at most ``per_class`` documents of each label value.
+
+    The choice is made among the rows of ``labels``; only texts chosen there are
+    moved. A chosen document without a row in ``docs`` is left out.
+    """
+    chosen = sample_per_class(labels.select("doc_id", label), "doc_id", label, per_class)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+
+
 def remainder(key: str, divisor: int) -> Column:
     """CRC-32 of the key's decimal text, modulo ``divisor``: splits rows alike in any table."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

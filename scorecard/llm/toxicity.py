@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scorecard.llm.samples import sample_per_class
+from scorecard.llm.samples import sample_texts
 from scorecard.llm.words import WordTable, code_points, word_sums
 
 SIZES = (3, 4, 5, 6)
@@ -101,14 +101,15 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], least_share: float =
     return ToxicityModel(weights, constant)
 
 
-def fit_on(labelled: DataFrame, per_class: int = 1500, longest: int = 30_000) -> ToxicityModel:
-    """Fit on at most ``per_class`` toxic and as many other rows of (doc_id, text, toxic).
+def fit_on(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 30_000) -> ToxicityModel:
+    """Fit on at most ``per_class`` toxic and as many other documents.
+
+    ``docs`` holds (doc_id, text), ``labels`` (doc_id, toxic) for some of them.
 
     Whole texts of up to ``longest`` characters are sampled, so what reaches
     the driver is bounded. Rows without text or label are left out.
     """
-    sample = sample_per_class(labelled.select("doc_id", "text", "toxic"), "doc_id", "toxic", per_class)
-    rows = sample.where(F.length("text") <= longest).collect()
+    rows = sample_texts(docs.where(F.length("text") <= longest), labels, "toxic", per_class).collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 

@@ -28,21 +28,21 @@ def odd(spark):
 
 
 def test_toxicity(labelled, odd):
-    model = toxicity.fit_on(labelled.where("not held_out"))
+    model = toxicity.fit_on(*[labelled.where("not held_out")] * 2)
     held = labelled.where("held_out")
     rows = held.select("toxic", toxicity.toxicity(held, model, F.col("text")).alias("s")).collect()
     assert np.mean([(r.s >= 0.5) == bool(r.toxic) for r in rows]) > 0.9
     assert all(0 <= r.s <= 1 for r in odd.select(toxicity.toxicity(odd, model, F.col("text")).alias("s")).collect())
-    none = toxicity.fit_on(labelled.where("false"))
+    none = toxicity.fit_on(*[labelled.where("false")] * 2)
     assert all(0 <= r.s <= 1 for r in odd.select(toxicity.toxicity(odd, none, F.col("text")).alias("s")).collect())
 
 
 def test_quality(labelled, odd):
-    model = quality.fit_on(labelled.where("not held_out"))
+    model = quality.fit_on(*[labelled.where("not held_out")] * 2)
     held = labelled.where("held_out")
     rows = held.select("quality", quality.quality(held, model, F.col("text")).alias("s")).collect()
     assert np.mean([(r.s >= 0.5) == bool(r.quality) for r in rows]) > 0.93
-    none = quality.fit_on(labelled.where("false"))
+    none = quality.fit_on(*[labelled.where("false")] * 2)
     for m in (model, none):
         assert all(0 <= r.s <= 1 for r in odd.select(quality.quality(odd, m, F.col("text")).alias("s")).collect())
 
