@@ -140,13 +140,14 @@ def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator
     yield block
 
 
-def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = 100_000) -> DataFrame:
-    """The documents with a column ``passages`` (n_words, spans, items) of benchmark runs in their text.
-
-    Spans count words from 0, last exclusive; items are ordered as strings. A
-    null text has no words; items without key or text are left out. Larger
-    benchmark sets go in blocks of about ``block_words`` words, each over all
-    documents, and executors hold the automaton of one block at a time.
+def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = 100_000, cut: bool = False) -> DataFrame:
+    """The documents with a column ``passages`` (n_words, spans, items, rest) of benchmark runs in their text.
+
+    Spans count words from 0, last exclusive; items are ordered as strings. With
+    ``cut``, ``rest`` is the text without the runs, null if it has none. A null
+    text has no words; items without key or text are left out. Larger benchmark
+    sets go in blocks of about ``block_words`` words, each over all documents, and
+    executors hold the automaton of one block at a time.
     """
     shared = None
     for block in _blocks(items, key, item_text, block_words):
@@ -155,33 +156,36 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: st
             shared.unpersist()
         before = F.col("passages") if shared else F.lit(None).cast(_RESULT_TYPE)
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))
-        docs = docs.withColumn("passages", _matcher(shared)(F.col(text), before))
+        docs = docs.withColumn("passages", _matcher(shared, cut)(F.col(text), before))
     return docs
 
 
-_RESULT_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>>"
+_RESULT_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>,rest:string>"
 _ARROW = pa.struct([
     ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
     ("items", pa.list_(pa.string())),
+    ("rest", pa.string()),
 ])
 
 
-def _matcher(shared: Broadcast) -> Callable[..., Column]:
+def _matcher(shared: Broadcast, cut: bool) -> Callable[..., Column]:
     @F.arrow_udf(_RESULT_TYPE)
     def match(texts: pa.Array, before: pa.Array) -> pa.Array:
         rows = []
         for text, earlier in zip(texts, before):
-            found = words(text.as_py())
+            whole = text.as_py()
+            found = words(whole)
             spans, items = shared.value.match(found)
             if earlier.is_valid:
                 old = earlier.as_py()
                 spans = merged(spans + [(s["first"], s["last"]) for s in old["spans"]])
                 items.update(old["items"])
-            rows.append({"n_words": len(found), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(items)})
+            rest = cut_passages(whole, spans) if cut and spans else None
+            rows.append({"n_words": len(found), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(items), "rest": rest})
         return pa.array(rows, _ARROW)
 
-    return match
+    return match.asNondeterministic()  # else a filter on the result would match all texts again
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -200,15 +204,13 @@ def hit_words(found: Column) -> Column:
     return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
 
 
-def cut_passages(text: str | None, spans: list[dict]) -> str | None:
+def cut_passages(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the given word spans and the characters between their words."""
-    if not spans or text is None:
-        return text
     places = [m.span() for m in _WORD.finditer(text)]
     kept, start = [], 0
-    for span in spans:
-        kept.append(text[start : places[span["first"]][0]])
-        start = places[span["last"] - 1][1]
+    for first, last in spans:
+        kept.append(text[start : places[first][0]])
+        start = places[last - 1][1]
     return "".join([*kept, text[start:]])
 
 
@@ -218,11 +220,6 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", most_hi
     Takes the options of ``find_passages``. Other columns stay as they are, and
     so do documents without such passages.
     """
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_passages(t.as_py(), s.as_py()) if s.is_valid and len(s) else t.as_py() for t, s in zip(texts, spans)], pa.string())
-
-    found = find_passages(docs, items, text, **options)
+    found = find_passages(docs, items, text, cut=True, **options)
     kept = found.where(hit_words(F.col("passages")) <= most_hit * F.col("passages.n_words"))
-    return kept.withColumn(text, cut(text, "passages.spans")).drop("passages")
+    return kept.withColumn(text, F.coalesce("passages.rest", text)).drop("passages")
