@@ -108,7 +108,7 @@ def signature(texts: pa.Array) -> pa.Array:
         own = shingles(text.as_py())
         n.append(len(own))
         prints.append(xxh3_128_digest(own.tobytes()))
-        sketches.append(own[:SKETCH].view(np.int64))
+        sketches.append(own[:SKETCH].astype(np.int64))  # a copy, so that the whole set can go
     return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(prints, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))], ["n", "print", "sketch"])
 
 
