@@ -24,7 +24,7 @@ from scorecard.llm.tokens import TokenIds, byte_letters
 LENGTH = 2048
 SENTENCE, INSIDE = 4, 16  # penalties in tokens of padding: a document cut after a sentence, or inside one
 STEP = 64  # tokens between places to cut inside a long sentence
-BATCH = 1 << 20
+BATCH = 1 << 18  # tokens that are packed at a time
 _PIECE = [StructField(n, BinaryType() if n == "ids" else LongType()) for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")]
 
 
