@@ -186,8 +186,8 @@ def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | N
 
     target = f"{output_dir(spark, 'survey_redelivery_merge', out_dir)}/current"
     rows = cleaned_rows(spark, data_dir)
-    upsert_latest(rows, target, merge_key_columns(), "received_at")
-    return read_current(spark, target, rows.schema)
+    upsert_latest(rows, target)
+    return read_current(spark, target, merge_key_columns(), "received_at", rows.schema)
 
 
 def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Upserting rows into a stored table where the newest version of a key wins.
 
-The current table is a parquet folder partitioned by one column of the merge
-key (the reporting period for survey rows), so every key lives in exactly one
-partition. An upsert reads only the partitions its new rows touch, keeps the
-latest row per key over old and new rows together, and overwrites just those
-partitions. Re-applying the same rows changes nothing: exact repeats collapse
-and an older row never beats a newer one.
+The table is a parquet folder that only ever gains files. An upsert appends its
+rows as they are, so it writes in proportion to them and a stop at any moment
+loses no older row. Reading the table picks the newest row of each key.
+Appending the same rows again changes nothing that a reader sees: exact repeats
+collapse, and an older row never beats a newer one.
+
+To drop outdated versions, write :func:`read_current` to a new folder and go on
+with that one.
 """
 
 from __future__ import annotations
@@ -13,67 +15,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecard.operators.merge import latest_per_key
-from scorecard.session import checkpoint_root
+from scorecard.sources.tables import write_table
 
-PARTITION_COLUMN = "measure_start_date"
 
+def upsert_latest(updates: DataFrame, path: str) -> None:
+    """Add ``updates`` to the versions stored at ``path``; the first call creates the table."""
+    write_table(updates, path, mode="append")
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds data files or partitions, with or without a success marker."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
 
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the current table with its columns in the stored order."""
+def read_current(
+    spark: SparkSession, path: str, keys: Sequence[str | Column], ts: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """The table's current rows: per key, the row with the greatest ``ts``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    if schema is not None:
-        return df.select(*schema.fieldNames())
-    return df
-
-
-def upsert_latest(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str | Column],
-    ts: str,
-    partition_col: str = PARTITION_COLUMN,
-) -> None:
-    """Merge ``updates`` into the table at ``path``: per key, the row with the greatest ``ts``.
-
-    ``partition_col`` must be one of the key columns. The touched partition
-    values are collected to the driver; they are bounded by the calendar of
-    reporting periods, not by the number of rows. The merged partitions are
-    checkpointed before they are written back, so the write never reads the
-    files it replaces.
-    """
-    spark = updates.sparkSession
-    columns = updates.columns
-    if not _has_rows(spark, path):
-        fresh = latest_per_key(updates, keys, ts)
-        fresh.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(partition_col).isin(values) if values else F.lit(False)
-    if len(values) < len(touched):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    current = read_current(spark, path, updates.schema).filter(in_touched)
-    merged = latest_per_key(current.unionByName(updates.select(*columns)), keys, ts)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    return latest_per_key(reader.parquet(path), keys, ts)

@@ -75,12 +75,12 @@ def test_upsert_is_idempotent_and_never_goes_back_in_time(spark, tmp_path):
     path = str(tmp_path / "current")
     keys = ["provider_id", "name", "period"]
     first = _versions(spark, [("1", "A", P1, 1.0, T2), ("2", "B", P2, 5.0, T1)])
-    upsert_latest(first, path, keys, "received_at", partition_col="period")
+    upsert_latest(first, path)
     older = _versions(spark, [("1", "A", P1, 0.5, T1)])
     newer = _versions(spark, [("2", "B", P2, 6.0, T3), ("3", "C", None, 7.0, T1)])
     for batch in (older, newer, newer, older):
-        upsert_latest(batch, path, keys, "received_at", partition_col="period")
-    got = sorted((r.provider_id, r.value) for r in read_current(spark, path, first.schema).collect())
+        upsert_latest(batch, path)
+    got = sorted((r.provider_id, r.value) for r in read_current(spark, path, keys, "received_at", first.schema).collect())
     assert got == [("1", 1.0), ("2", 6.0), ("3", 7.0)]
 
 

@@ -10,10 +10,11 @@ import pytest
 from compare import assert_same_rows, rows_of_spark
 from scorecard.operators.clean import clean_survey
 from scorecard.operators.merge import latest_per_key
+from scorecard.plans import pipeline
 from scorecard.plans.ingest import merge_key_columns
 from scorecard.plans.reports import state_weighted_rates
 from scorecard.schema import clean_schema
-from scorecard.sources.tables import read_input
+from scorecard.sources.tables import read_input, write_table
 from scorecard.streaming.jobs import (
     cleaned_output,
     start_clean_ingest,
@@ -59,7 +60,7 @@ def test_stream_state_rates_equal_the_batch_report(spark, small_dir, arrivals, t
 
 def test_stream_upsert_equals_the_batch_merge(spark, small_dir, arrivals, tmp_path):
     _run_twice(start_redelivery_upsert, spark, arrivals, str(tmp_path / "out"), str(tmp_path / "cp"))
-    got = rows_of_spark(read_current(spark, str(tmp_path / "out"), clean_schema()))
+    got = rows_of_spark(read_current(spark, str(tmp_path / "out"), merge_key_columns(), "received_at", clean_schema()))
     clean = clean_survey(read_input(spark, small_dir, "survey_rows"))
     want = rows_of_spark(latest_per_key(clean, merge_key_columns(), "received_at"))
     assert_same_rows(got, want)
@@ -83,7 +84,19 @@ def test_upsert_keeps_the_table_without_a_success_marker(spark, small_dir, tmp_p
     clean = clean_survey(read_input(spark, small_dir, "survey_rows"))
     first, later = clean.filter("provider_id < '0000010'"), clean.filter("provider_id >= '0000010'")
     out = str(tmp_path / "current")
-    upsert_latest(first, out, merge_key_columns(), "received_at")
+    upsert_latest(first, out)
     os.remove(f"{out}/_SUCCESS")
-    upsert_latest(later, out, merge_key_columns(), "received_at")
-    assert read_current(spark, out).count() == latest_per_key(clean, merge_key_columns(), "received_at").count()
+    upsert_latest(later, out)
+    assert read_current(spark, out, merge_key_columns(), "received_at").count() == latest_per_key(clean, merge_key_columns(), "received_at").count()
+
+
+def test_a_failed_key_audit_fails_again_on_resume(spark, small_dir, tmp_path, monkeypatch):
+    write_table(read_input(spark, small_dir, "survey_rows").limit(200), str(tmp_path / "survey_raw"))
+
+    def fail(*_):
+        raise AssertionError("keys do not hold")
+
+    monkeypatch.setattr(pipeline, "assert_fact_keys_found", fail)
+    for _ in range(2):
+        with pytest.raises(AssertionError):
+            pipeline.ScorecardRun(spark, "", str(tmp_path)).run(stop_after="star")
