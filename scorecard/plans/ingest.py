@@ -190,6 +190,26 @@ def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_current(spark, target, merge_key_columns(), "received_at", rows.schema)
 
 
+def missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active measures that a hospital's delivered period lacks, to ask the sender for them.
+
+    All deliveries of a hospital and period count together, and suppressed
+    values count as delivered. Each period's delivered codes are gathered as a
+    set, which can't outgrow the catalog of active measures.
+    """
+    active = read_input(spark, data_dir, "measure_catalog").filter("active").select("measure_id", "question")
+    codes = [r.measure_id for r in active.select("measure_id").distinct().collect()]
+    every = F.array(*map(F.lit, codes)).cast("array<string>")
+    period = ["provider_id", "hospital_name", "measure_start_date", "measure_end_date"]
+    rows = cleaned_rows(spark, data_dir).dropna(subset=period[2:])
+    rows = rows.withColumn("hospital_name", trim_whitespace("hospital_name"))
+    delivered = F.collect_set(F.when(F.col("measure_id").isin(codes), F.col("measure_id")))
+    lacking = rows.groupBy(*period).agg(F.array_except(every, delivered).alias("codes"))
+    return lacking.select(*period, F.explode("codes").alias("measure_id")).join(broadcast_if_small(active), "measure_id").select(
+        *period, "measure_id", "question"
+    )
+
+
 def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value columns that a later delivery changed, per hospital, measure and period.
 
@@ -260,5 +280,12 @@ SURVEY_REDELIVERY_MERGE_SQL = f"""WITH {CLEAN_ROWS_CTE},
     d AS (SELECT DISTINCT * FROM survey_clean),
     ranked AS (SELECT *, max(received_at) OVER (PARTITION BY {_KEY_SQL}) AS latest FROM d)
 SELECT * EXCLUDE (latest) FROM ranked WHERE received_at = latest"""
+_PERIOD_SQL = _KEY_SQL.replace(", measure_id", " AS hospital_name")
+MISSING_MEASURES_SQL = f"""WITH {CLEAN_ROWS_CTE},
+    delivered AS (SELECT {_PERIOD_SQL}, measure_id FROM survey_clean
+                  WHERE measure_start_date IS NOT NULL AND measure_end_date IS NOT NULL),
+    active AS (SELECT measure_id, question FROM measure_catalog WHERE active),
+    due AS (SELECT DISTINCT d.* EXCLUDE (measure_id), a.measure_id FROM delivered d CROSS JOIN active a)
+SELECT lacking.*, question FROM (SELECT * FROM due EXCEPT SELECT * FROM delivered) lacking JOIN active USING (measure_id)"""
 QUARANTINE_SUMMARY_SQL = f"""SELECT reason, source_file, count(*) AS rows
 FROM ({SURVEY_QUARANTINE_SQL}) GROUP BY reason, source_file"""
