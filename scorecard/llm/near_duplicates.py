@@ -12,7 +12,9 @@ estimate from the sketch of the union comes first, and the full sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,6 @@ from scorecard.sources.tables import replace_table
 
 SHINGLE = 5
 SKETCH = 48
-#: A pair at the threshold has more than so many unshared values in its union's sketch once in a million.
-UNSHARED = 21
 #: Shingles of a group that are compared in one go.
 BLOCK = 1_000_000
 
@@ -52,11 +52,20 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(mixed * np.uint64(0xBF58476D1CE4E5B9))
 
 
+@cache
+def most_unshared(percent: int) -> int:
+    """Unshared values in the sketch of a union that a pair at the threshold exceeds less than once in a million."""
+    total, beyond, most = 100**SKETCH, 0, SKETCH
+    while most and 1_000_000 * (beyond := beyond + comb(SKETCH, most) * (100 - percent) ** most * percent ** (SKETCH - most)) < total:
+        most -= 1
+    return most
+
+
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets' Jaccard similarity is at least ``percent`` hundredths: by estimate, then exactly."""
     if len(a) > 4 * SKETCH:
         union = np.union1d(a[:SKETCH], b[:SKETCH])[:SKETCH]
-        if np.isin(union, a[:SKETCH]).sum() + np.isin(union, b[:SKETCH]).sum() < 2 * SKETCH - UNSHARED:
+        if np.isin(union, a[:SKETCH]).sum() + np.isin(union, b[:SKETCH]).sum() < 2 * SKETCH - most_unshared(percent):
             return False
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
@@ -112,13 +121,13 @@ def signature(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(prints, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))], ["n", "print", "sketch"])
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of documents that may be alike, as (node, component), from (key, n, sketch) of distinct sets."""
     listed = sets.select("key", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     counts = listed.groupBy("value").count().where("count > 1")
     rarest = F.sort_array(F.collect_list(F.struct("count", "value")))
     # values that no other document has come first among the rarest
-    most = F.least(F.lit(UNSHARED), F.floor(F.first("n") * 3 / 17)) + 1 - (F.first("kept") - F.count("*"))
+    most = F.least(F.lit(most_unshared(percent)), F.floor(F.first("n") * (100 - percent) / percent)) + 1 - (F.first("kept") - F.count("*"))
     per_document = listed.join(counts, "value").groupBy("key").agg(rarest.alias("rarest"), most.cast("int").alias("most"))
     lists = per_document.where("most > 0").select("key", F.explode(F.slice("rarest", F.lit(1), F.col("most"))).alias("v")).select("key", "v.value")
     lists = replace_table(lists, new_work_dir(sets.sparkSession, "sketch-lists"))
@@ -164,7 +173,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     filled = signed.where("n > 0 and key is not null")
     same = replace_table(filled.groupBy("n", "print").agg(F.min("key").alias("first")), new_work_dir(spark, "equal-sets"))
     distinct = filled.join(same, (filled["key"] == same["first"]) & (filled["n"] == same["n"]) & (filled["print"] == same["print"]), "left_semi")
-    groups = _candidates(distinct.select("key", "n", "sketch"))
+    groups = _candidates(distinct.select("key", "n", "sketch"), percent)
     groups = groups.join(distinct.select(F.col("key").alias("node"), "n"), "node")
     groups = replace_table(groups.select(F.col("node").alias("key"), "component", "n"), new_work_dir(spark, "candidate-groups"))
     found = components(_linked(source.join(broadcast_if_small(groups), "key"), percent))
