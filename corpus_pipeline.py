@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicates(docs)
+    """Keep one document of each group that is at least 80 hundredths alike, the one with the smallest doc_id."""
+    groups = near_duplicates.near_duplicates(docs, percent=80)
     dropped = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(broadcast_if_small(replace_table(dropped, new_work_dir(spark, "duplicates"))), "doc_id", "left_anti")
 
