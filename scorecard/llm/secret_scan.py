@@ -1,16 +1,17 @@
 """Secrets in texts: known forms, and random strings by their Shannon entropy.
 
 Known forms are an assignment to a secret's name, an access key and a long
-hexadecimal string. Any other long run of one character class counts as a
-secret if some window of it has the entropy of random characters of that class.
-The entropy of a window follows from that of the window before by the counts of
-the one character that leaves and the one that enters. Runs on the allow list
-are left alone. Everything is a column expression; no Python runs on the rows.
+hexadecimal string. What lies outside them is searched for other long runs: one
+counts as a secret if some window of it has the entropy of random characters of
+its class. In paths, parts that are plain words end a run. The
+entropy of a window follows from that of the window before by the counts of the
+one character that leaves and the one that enters. Everything is a column
+expression; no Python runs on the rows.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -22,20 +23,24 @@ KNOWN = {
 }
 
 
-class CharacterClass(NamedTuple):
-    """Runs to look at, the window in characters and the least entropy of a window in bits per character."""
-
-    pattern: str
-    window: int
-    entropy: float
-
-
+WINDOW = 24
+_PART = "[A-Za-z0-9+_-]"
+_WORD = "(?:(?:[a-z]{1,23}+|[A-Z][a-z]++)(?:[A-Z][a-z]++)*+[0-9]{0,4}+|[A-Z]{1,23}+[0-9]{0,4}+|[0-9]{1,4}+[a-z]{0,3}+)"
+_WORDS = f"[+_-]*+(?:{_WORD}(?:[+_-]++{_WORD})*+[+_-]*+)?+"
+_UUID = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+PLACEHOLDER = "(?i:example|placeholder|x{4,}|0{4,}|1234567)"
+#: Parts of a path that aren't random. Short ones must be lower-case letters, as a random string with slashes has short parts too.
+_PLAIN = f"(?:(?:(?={_PART}{{8}}){_WORDS}|[a-z]{{3,23}}+|{_UUID})(?!{_PART}))"
+#: Runs to look at.
 RANDOM = {
-    "random_hex": CharacterClass(r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Za-z])", 24, 3.0),
-    "random_text": CharacterClass(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9a-z+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{24,}", 24, 3.9),
+    "random_hex": r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Za-z])",
+    "random_text": f"(?<!{_PART})(?=[A-Za-z0-9+/_-]{{{WINDOW}}})(?:(?<!/)/++)?+(?!{_PLAIN}){_PART}++(?:/++(?!{_PLAIN}){_PART}++)*+(?:/++(?!{_PART}))?+",
+}
+#: Character classes of each kind, with the entropy in bits per character that nearly all random windows of the class reach.
+CLASSES = {
+    "random_hex": {"[0-9A-Fa-f]": 3.0},
+    "random_text": {"[a-z0-9+/_-]": 3.5, "[A-Z0-9+/_-]": 3.5, "[A-Za-z0-9+/_-]": 3.7},
 }
-#: Runs that only look random: UUID-like groups, paths of plain words, and placeholders.
-ALLOWED = r"(?i)^(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:[/_-]?[a-z]+|[/_-]?[0-9]{1,4})(?:[/_-](?:[a-z]+|[0-9]{1,4}))+|.*(?:example|placeholder|xxxx|0000|1234567).*)$"
 
 
 def _times_log(n: Column) -> Column:
@@ -84,53 +89,66 @@ def _located(text: Column, pattern: str, keep: Column, whole: Column) -> Column:
     return F.when(F.exists(keep, lambda k: k), places).otherwise(none)
 
 
+def _replaced(text: Column, places: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark`` of (end of the places before, place) for each place; places are ordered by start."""
+
+    def add(state: Column, s: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        return F.struct(F.greatest(s["end"], state["at"]).alias("at"), F.concat(state["text"], between, mark(state["at"], s)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    whole = F.aggregate(places, start, add, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(places) > 0, whole).otherwise(text)
+
+
+def _is_random(run: Column, kind: str) -> Column:
+    """Whether a run without a placeholder has some window with the entropy of its class."""
+    found = F.lit(False)
+    for characters, entropy in CLASSES[kind].items():
+        same = F.regexp_extract_all(run, F.lit(f"{characters}{{{WINDOW},}}"), F.lit(0))
+        highest = F.array_max(F.transform(same, lambda part: window_entropy(part, WINDOW)))
+        found = found | F.coalesce(highest >= entropy, F.lit(False))
+    return found & ~run.rlike(PLACEHOLDER)
+
+
 def find_secrets(docs: DataFrame, text: str = "text", result: str = "secrets") -> DataFrame:
     """Add a column with the secrets of a text: an array of (start, kind, end), by start, then kind.
 
     Places count characters from 0, end exclusive. ``kind`` is one of ``KNOWN``
-    or ``RANDOM``; random strings that touch a known form are not repeated. A
+    or ``RANDOM``; random strings are looked for outside the known forms. A
     null text has none.
     """
-    content = F.coalesce(F.col(text), F.lit(""))
     kinds = [*KNOWN, *RANDOM]
-    matches = {k: f"_{result}_{k}" for k in kinds}
-    found = docs.withColumns({matches[k]: F.regexp_extract_all(content, F.lit(KNOWN[k][0] if k in KNOWN else RANDOM[k].pattern), F.lit(0)) for k in kinds})
+    matches, keeps = ({k: f"_{result}_{name}_{k}" for k in kinds} for name in ("match", "keep"))
+    found, content, places, extra = docs, F.coalesce(F.col(text), F.lit("")), [], []
 
     def kept(kind: str) -> Column:
         whole = F.col(matches[kind])
         if kind in RANDOM:
-            form = RANDOM[kind]
-            return F.transform(whole, lambda run: ~run.rlike(ALLOWED) & (window_entropy(run, form.window) >= form.entropy))
+            return F.transform(whole, lambda run: _is_random(run, kind))
         pattern, group, least = KNOWN[kind]
         counted = F.when(F.size(whole) > 0, F.regexp_extract_all(content, F.lit(pattern), F.lit(group))).otherwise(whole) if group else whole
         return F.transform(counted, lambda run: F.length(run) >= least)
 
-    keeps = {k: f"_{result}_keep_{k}" for k in kinds}
-    found = found.withColumns({keeps[k]: kept(k) for k in kinds})
-
-    def places(kind: str) -> Column:
-        pattern = KNOWN[kind][0] if kind in KNOWN else RANDOM[kind].pattern
+    def located(kind: str, pattern: str) -> Column:
         at = _located(content, pattern, F.col(keeps[kind]), F.col(matches[kind]))
         return F.transform(at, lambda p: F.struct(p["start"].alias("start"), F.lit(kinds.index(kind)).alias("nth"), F.lit(kind).alias("kind"), p["end"].alias("end")))
 
-    known, other = f"_{result}_known", f"_{result}_other"
-    found = found.withColumns({known: F.concat(*map(places, KNOWN)), other: F.concat(*map(places, RANDOM))})
-    new = F.filter(other, lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    ordered = F.array_sort(F.concat(known, new))
-    return found.withColumn(result, F.transform(ordered, lambda s: F.struct(s["start"], s["kind"], s["end"]))).drop(*matches.values(), *keeps.values(), known, other)
+    for n, patterns in enumerate([{k: v[0] for k, v in KNOWN.items()}, *({k: v} for k, v in RANDOM.items())]):
+        if n:  # what was found before is blank
+            found = found.withColumn(f"_{result}_rest_{n}", _replaced(content, F.col(places[-1]), lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], at))))
+            content = F.col(f"_{result}_rest_{n}")
+            extra.append(f"_{result}_rest_{n}")
+        found = found.withColumns({matches[k]: F.regexp_extract_all(content, F.lit(p), F.lit(0)) for k, p in patterns.items()})
+        found = found.withColumns({keeps[k]: kept(k) for k in patterns})
+        places.append(f"_{result}_places_{n}")
+        found = found.withColumn(places[-1], F.array_sort(F.concat(*(located(k, p) for k, p in patterns.items()))))
+    ordered = F.array_sort(F.concat(*places))
+    return found.withColumn(result, F.transform(ordered, lambda s: F.struct(s["start"], s["kind"], s["end"]))).drop(*matches.values(), *keeps.values(), *places, *extra)
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Put ``mark`` in place of each secret of a text; all rows and other columns stay as they are."""
-    content = F.col(text)
-
-    def add(state: Column, s: Column) -> Column:
-        between = F.substring(content, state["at"] + 1, s["start"] - state["at"])
-        new = F.struct(s["end"].alias("at"), F.concat(state["text"], between, F.lit(mark)).alias("text"))
-        longer = F.struct(F.greatest(s["end"], state["at"]).alias("at"), state["text"].alias("text"))
-        return F.when(s["start"] >= state["at"], new).otherwise(longer)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    redacted = F.aggregate("_secrets", start, add, lambda state: F.concat(state["text"], F.substring(content, state["at"] + 1, F.length(content))))
     found = find_secrets(docs, text, "_secrets")
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, redacted).otherwise(content)).drop("_secrets")
+    redacted = _replaced(F.col(text), F.col("_secrets"), lambda at, s: F.when(s["start"] >= at, F.lit(mark)).otherwise(""))
+    return found.withColumn(text, redacted).drop("_secrets")
