@@ -3,7 +3,7 @@
 Known forms are an assignment to a secret's name, an access key and a long
 hexadecimal string. What lies outside them is searched for other long runs: one
 counts as a secret if some window of it has the entropy of random characters of
-its class. In paths, parts that are plain words end a run. The
+its class. In paths, parts that are plain words or placeholders end a run. The
 entropy of a window follows from that of the window before by the counts of the
 one character that leaves and the one that enters. Everything is a column
 expression; no Python runs on the rows.
@@ -30,7 +30,7 @@ _WORDS = f"[+_-]*+(?:{_WORD}(?:[+_-]++{_WORD})*+[+_-]*+)?+"
 _UUID = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 PLACEHOLDER = "(?i:example|placeholder|x{4,}|0{4,}|1234567)"
 #: Parts of a path that aren't random. Short ones must be lower-case letters, as a random string with slashes has short parts too.
-_PLAIN = f"(?:(?:(?={_PART}{{8}}){_WORDS}|[a-z]{{3,23}}+|{_UUID})(?!{_PART}))"
+_PLAIN = f"(?:(?:(?={_PART}{{8}}){_WORDS}|[a-z]{{3,23}}+|{_UUID})(?!{_PART})|(?={_PART}{{1,23}}+(?!{_PART})){_PART}*?{PLACEHOLDER})"
 #: Runs to look at.
 RANDOM = {
     "random_hex": r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Za-z])",
@@ -102,13 +102,13 @@ def _replaced(text: Column, places: Column, mark: Callable[[Column, Column], Col
 
 
 def _is_random(run: Column, kind: str) -> Column:
-    """Whether a run without a placeholder has some window with the entropy of its class."""
-    found = F.lit(False)
+    """Whether some window without a placeholder has the entropy of its class."""
+    rest, found = F.regexp_replace(run, PLACEHOLDER, " "), F.lit(False)
     for characters, entropy in CLASSES[kind].items():
-        same = F.regexp_extract_all(run, F.lit(f"{characters}{{{WINDOW},}}"), F.lit(0))
+        same = F.regexp_extract_all(rest, F.lit(f"{characters}{{{WINDOW},}}"), F.lit(0))
         highest = F.array_max(F.transform(same, lambda part: window_entropy(part, WINDOW)))
         found = found | F.coalesce(highest >= entropy, F.lit(False))
-    return found & ~run.rlike(PLACEHOLDER)
+    return found
 
 
 def find_secrets(docs: DataFrame, text: str = "text", result: str = "secrets") -> DataFrame:
