@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scorecard.llm.samples import sample_per_class
+from scorecard.llm.samples import middle, sample_per_class
 from scorecard.llm.words import WordTable, word_sums
 
 ORDER = 4
@@ -135,12 +135,13 @@ class ContextTrees:
 def fit_on(known: DataFrame, per_language: int = 300, longest: int = 30_000) -> ContextTrees:
     """Learn from at most ``per_language`` rows of each language of (doc_id, text, lang).
 
-    Whole texts of up to ``longest`` characters are sampled. Rows without text
-    or language are left out.
+    Of a text beyond ``longest`` characters, so many from its middle are learned,
+    so what reaches the driver is bounded. Rows without text or language are left out.
     """
-    sample = sample_per_class(known.select("doc_id", "text", "lang"), "doc_id", "lang", per_language)
+    pieces = known.where("text is not null").select("doc_id", middle(F.col("text"), longest).alias("text"), "lang")
+    sample = sample_per_class(pieces, "doc_id", "lang", per_language)
     texts: dict[str, list[str]] = {}
-    for row in sample.where(F.length("text") <= longest).collect():
+    for row in sample.collect():
         texts.setdefault(row.lang, []).append(row.text)
     languages = sorted(texts)
     return ContextTrees(languages, [texts[x] for x in languages])

@@ -32,6 +32,11 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
 
+def middle(text: Column, longest: int) -> Column:
+    """At most ``longest`` characters from the middle of a text, where few have a preface or a license."""
+    return F.substring(text, F.greatest(F.floor((F.length(text) - longest) / 2), F.lit(0)).cast("int") + 1, F.lit(longest))
+
+
 def remainder(key: str, divisor: int) -> Column:
     """CRC-32 of the key's decimal text, modulo ``divisor``: splits rows alike in any table."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

@@ -102,3 +102,11 @@ def test_neighbours(spark):
     few = rows.where("vec_id < 4")
     assert nearest_neighbours.nearest(few, few).count() == 12
     assert nearest_neighbours.nearest(rows.where("false"), rows).count() == 0
+
+
+def test_language_learns_from_long_texts(spark):
+    texts = [("en", "the cat sat on the mat and "), ("de", "der Hund lief durch den Wald und ")]
+    known = spark.createDataFrame([(i, t * (2000 if x == "de" else 5), x) for i, (x, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    trees = language_id.fit_on(known)
+    assert trees.languages == ["de", "en"]
+    assert trees.predict(["der Wald und der Hund", "the mat and the cat"])[0] == ["de", "en"]
