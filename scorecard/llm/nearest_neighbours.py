@@ -90,19 +90,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, other than itself.
 
     Returns (query_id, rank, key, score): ``score`` is the Euclidean distance,
-    rank 1 the nearest, ties go to the smaller key. Codes are fitted to at most
-    ``sample`` vectors; all vectors are indexed. Queries go in blocks of
-    ``block``, each against all vectors. Vectors of another length than the
-    sample's first, and those that ``usable`` leaves out, take no part.
+    rank 1 the nearest, ties go to the smaller key. Vectors of each length are
+    searched on their own. Codes are fitted to at most ``sample`` vectors of a
+    length; all vectors are indexed. Queries go in blocks of ``block``, each
+    against all vectors of their length. Vectors that ``usable`` leaves out take
+    no part.
     """
     spark = vectors.sparkSession
-    rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
-    fitted = rows.orderBy(F.xxhash64("key"), "key").limit(sample).collect()
+    all_rows, all_asked = usable(vectors, key, vector), usable(queries, key, vector)
     found = spark.createDataFrame([], "query_id long, key long, score double")
-    if fitted:
-        size = len(fitted[0].vector)
-        codes = Codes(np.array([r.vector for r in fitted if len(r.vector) == size]), k)
-        rows, asked = rows.where(F.size("vector") == size), asked.where(F.size("vector") == size)
+    for (size,) in all_asked.select(F.size("vector")).distinct().collect():
+        rows, asked = (v.where(F.size("vector") == size) for v in (all_rows, all_asked))
+        fitted = rows.orderBy(F.xxhash64("key"), "key").limit(sample).collect()
+        if not fitted:
+            continue
+        codes = Codes(np.array([r.vector for r in fitted]), k)
         own: list[tuple[int, list[float]]] = []
         for row in asked.toLocalIterator():
             own.append((row.key, row.vector))

@@ -110,3 +110,11 @@ def test_language_learns_from_long_texts(spark):
     trees = language_id.fit_on(known)
     assert trees.languages == ["de", "en"]
     assert trees.predict(["der Wald und der Hund", "the mat and the cat"])[0] == ["de", "en"]
+
+
+def test_neighbours_of_every_length(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(8 if i % 2 else 5)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours.nearest(vectors, vectors, k=3).collect()
+    assert len(found) == 120 and all(r.query_id % 2 == r.vec_id % 2 for r in found)
