@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scorecard.llm.samples import sample_texts
+from scorecard.llm.samples import middle, sample_texts
 from scorecard.llm.words import WordTable, code_points, word_sums
 
 SIZES = (3, 4, 5, 6)
@@ -106,10 +106,11 @@ def fit_on(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: i
 
     ``docs`` holds (doc_id, text), ``labels`` (doc_id, toxic) for some of them.
 
-    Whole texts of up to ``longest`` characters are sampled, so what reaches
-    the driver is bounded. Rows without text or label are left out.
+    Of a text beyond ``longest`` characters, so many from its middle are learned,
+    so what reaches the driver is bounded. Rows without text or label are left out.
     """
-    rows = sample_texts(docs.where(F.length("text") <= longest), labels, "toxic", per_class).collect()
+    pieces = docs.where("text is not null").select("doc_id", middle(F.col("text"), longest).alias("text"))
+    rows = sample_texts(pieces, labels, "toxic", per_class).collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 

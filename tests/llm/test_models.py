@@ -112,6 +112,13 @@ def test_language_learns_from_long_texts(spark):
     assert trees.predict(["der Wald und der Hund", "the mat and the cat"])[0] == ["de", "en"]
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    rows = [(i, "you awful nasty fool " * 2000 if i % 2 else "what a lovely sunny day ", i % 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    bad, good = toxicity.fit_on(docs, docs).score(["awful nasty fool", "lovely sunny day"])
+    assert bad > 0.5 > good
+
+
 def test_neighbours_of_every_length(spark):
     rng = random.Random(4)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8 if i % 2 else 5)]) for i in range(40)]
