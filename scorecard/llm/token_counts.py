@@ -8,8 +8,8 @@ the count at each position in it. States are made when first reached.
 
 A text may be cut into chunks anywhere. What a chunk does to the count is a map
 that holds its text before the first and after the last blank where tokens
-can't join, and the count between them. Such maps compose associatively, so
-chunks are counted on their own and combined by a scan.
+can't join, and the count between them. Chunks are counted on their own, and
+their maps are composed one after another.
 """
 
 from __future__ import annotations
