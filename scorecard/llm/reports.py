@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from scorecard.llm import decontaminate, language_id, near_duplicates, nearest_neighbours, packing, quality, secret_scan, token_counts, token_store, toxicity
+from scorecard.llm import byte_pairs, collocations, decontaminate, language_id, near_duplicates, nearest_neighbours, packing, quality, secret_scan, token_counts, token_store, toxicity, vector_codes
 from scorecard.llm.samples import remainder
 from scorecard.llm.tokens import load
+from scorecard.operators.joins import null_safe_join
 from scorecard.session import new_work_dir
-from scorecard.sources.tables import read_table, table_path
+from scorecard.sources.tables import read_table, replace_table, table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +116,32 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors found for each vector whose vec_id is divisible by 100."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its number of tokens, a hash of their ids, and a hash of the text decoded from them."""
+    ranks = byte_pairs.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode(_table(spark, data_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(encoded, ranks, F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector its code and error, the error of all vectors with its label, and a hash of the codebooks."""
+    codes, codebooks = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    stored = replace_table(codes, new_work_dir(spark, "vector-codes"))
+    per_label = stored.groupBy("label").agg(F.sum("error").alias("label_error"))
+    entries = F.array_sort(F.collect_list(F.struct("part", "entry", "components")))
+    numbers = F.flatten(F.transform(entries, lambda e: e["components"])).cast("array<string>")
+    books = codebooks.groupBy("size").agg(F.sha2(F.array_join(numbers, ","), 256).alias("codebooks_sha256"))
+    joined = null_safe_join(stored, per_label, ["label"]).join(F.broadcast(books), "size")  # one row per length of vectors
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most closely bound phrases of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
