@@ -11,6 +11,7 @@ expression; no Python runs on the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -43,34 +44,38 @@ CLASSES = {
 }
 
 
-def _times_log(n: Column) -> Column:
-    return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-
-def window_entropy(run: Column, window: int) -> Column:
+def window_entropy(run: Column, window: int, enough: float = math.inf) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
-    The run must have at least that many characters.
+    The run must have at least that many characters. Once a window reaches
+    ``enough``, its entropy is returned and the others aren't looked at.
     """
-    characters = F.split(run, "")
+    costs = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)))
+    most = window * (math.log2(window) - enough)
+
+    def slide(numbers: Column) -> Column:
+        """Move the window on by one character, whose count rises while that of the one left behind falls."""
 
-    def count(among: Column, one: Column) -> Column:
-        return F.size(F.filter(among, lambda c: c == one))
+        def change(state: Column, number: Column, by: int) -> Column:
+            n = F.element_at(state["counts"], number)
+            return F.element_at(costs, n + 1 + by) - F.element_at(costs, n + 1)
 
-    def enter(total: Column, among: Column, one: Column) -> Column:
-        n = count(among, one)
-        return total + _times_log(n + 1) - _times_log(n)
+        def step(state: Column, i: Column) -> Column:
+            new, old = F.element_at(numbers, i), F.when(i > window, F.element_at(numbers, F.greatest(i - window, F.lit(1)))).otherwise(0)
+            counts = F.transform(state["counts"], lambda n, at: n + (at + 1 == new).cast("int") - (at + 1 == old).cast("int"))
+            left = F.when(old > 0, change(state, F.greatest(old, F.lit(1)), -1)).otherwise(0.0)
+            total = state["total"] + F.when(new == old, 0.0).otherwise(change(state, new, 1) + left)
+            least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
+            return F.when(state["least"] <= most, state).otherwise(F.struct(counts.alias("counts"), total.alias("total"), least.alias("least")))
 
-    def slide(state: Column, i: Column) -> Column:
-        kept = F.slice(characters, i - (window - 1), F.lit(window - 1))
-        left = count(kept, F.element_at(characters, i - window))
-        total = enter(state["total"] + _times_log(left) - _times_log(left + 1), kept, F.element_at(characters, i))
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+        start = F.struct(F.array_repeat(F.lit(0), F.array_max(numbers)).alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda state: state["least"])
 
-    first = F.aggregate(F.sequence(F.lit(1), F.lit(window)), F.lit(0.0), lambda total, i: enter(total, F.slice(characters, F.lit(1), i - 1), F.element_at(characters, i)))
-    later = F.filter(F.sequence(F.lit(window), F.length(run)), lambda i: i > window)
-    least = F.aggregate(later, F.struct(first.alias("total"), first.alias("least")), slide, lambda state: state["least"])
-    return F.log2(F.lit(float(window))) - least / window
+    # What a lambda is given is worked out once, however often the lambda uses it.
+    characters = F.transform(F.array(run), lambda r: F.split(r, ""))
+    known = F.transform(characters, lambda c: F.struct(c.alias("all"), F.array_distinct(c).alias("distinct")))
+    numbers = F.transform(known, lambda k: F.transform(k["all"], lambda c: F.array_position(k["distinct"], c).cast("int")))
+    return F.log2(F.lit(float(window))) - F.element_at(F.transform(numbers, slide), 1) / window
 
 
 def _located(text: Column, pattern: str, keep: Column, whole: Column) -> Column:
@@ -106,7 +111,7 @@ def _is_random(run: Column, kind: str) -> Column:
     rest, found = F.regexp_replace(run, PLACEHOLDER, " "), F.lit(False)
     for characters, entropy in CLASSES[kind].items():
         same = F.regexp_extract_all(rest, F.lit(f"{characters}{{{WINDOW},}}"), F.lit(0))
-        highest = F.array_max(F.transform(same, lambda part: window_entropy(part, WINDOW)))
+        highest = F.array_max(F.transform(same, lambda part: window_entropy(part, WINDOW, entropy)))
         found = found | F.coalesce(highest >= entropy, F.lit(False))
     return found
 
