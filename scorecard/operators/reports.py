@@ -22,6 +22,7 @@ from scorecard.functions.numbers import (
     value_to_units,
 )
 from scorecard.functions.text import contains_ignoring_ascii_case
+from scorecard.operators.joins import null_safe_join
 from scorecard.schema import MIN_SURVEYS, TOPICS, topic_pattern
 
 # The entities whose survey counts a gate adds up: one hospital in one period.
@@ -186,3 +187,26 @@ def top_k_with_overall(
         ).alias(value)
     ).select(F.lit(label).alias(group_col), value)
     return top.unionByName(overall)
+
+
+def with_standing(rows: DataFrame, group_cols: Sequence[str], score: str, names: tuple[str, str, str]) -> DataFrame:
+    """Add each row's group size, mean score and rank (1 is the highest; ties share it), under ``names``.
+
+    NULL is a group value like any other. Scores have two places, so a group has
+    few distinct ones however many rows it holds; these are counted first, and
+    only the counts are put in order.
+    """
+    counted = rows.groupBy(*group_cols, score).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*group_cols)
+    higher = F.sum("_n").over(group.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum(value_to_units(score) * F.col("_n")).over(group)
+    size = F.sum("_n").over(group)
+    count_name, mean_name, rank_name = names
+    standing = counted.select(
+        *group_cols,
+        score,
+        size.alias(count_name),
+        units_to_value(ratio_rounded_units(total, size, places=0)).alias(mean_name),
+        (F.coalesce(higher, F.lit(0)) + 1).alias(rank_name),
+    )
+    return null_safe_join(rows, standing, [*group_cols, score], broadcast_right=False)

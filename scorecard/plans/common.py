@@ -194,6 +194,6 @@ STAR_JOIN_CTE = """star_join AS (
 STAR_CTES = ",\n    ".join([CLEAN_ROWS_CTE, STAR_SCHEMA_CTES, FACT_CTE, STAR_JOIN_CTE])
 
 
-def with_star(body: str) -> str:
-    """SQL: ``body`` preceded by the cleaned rows, dimensions, fact and star join."""
-    return f"WITH {STAR_CTES}\n{body}"
+def with_star(body: str, more: str = "") -> str:
+    """SQL: ``body`` preceded by the cleaned rows, dimensions, fact, star join and the ``WITH`` items ``more``."""
+    return f"WITH {STAR_CTES}{more and f',{chr(10)}    {more}'}\n{body}"

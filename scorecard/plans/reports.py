@@ -277,13 +277,14 @@ def _flag_sql(label: str, col: str = "survey_question") -> str:
 def _gate_sql(group: list[str], rows: str) -> str:
     """SQL: per-group volume, each hospital and period counted once with its largest count."""
     g = ", ".join(group)
-    entity = ", ".join(c for c in ["hospital_id", "measure_start_date", "measure_end_date"] if c not in group)
+    entity = "".join(f", {c}" for c in GATE_ENTITY if c not in group)
     return f"""(SELECT {g}, CAST(sum(v) AS BIGINT) AS volume FROM (
-        SELECT {g}, {entity}, max(number_of_completed_surveys) AS v
+        SELECT {g}{entity}, max(number_of_completed_surveys) AS v
         FROM {rows} GROUP BY ALL) GROUP BY ALL)"""
 
 
-def _scores_sql(group: list[str], rows: str, topics, weighted: bool = False) -> str:
+def scores_sql(group: list[str], rows: str, topics, weighted: bool = False) -> str:
+    """SQL: gated topic scores of ``rows`` per ``group``."""
     g = ", ".join(group)
     on = " AND ".join(f"q.{c} IS NOT DISTINCT FROM v.{c}" for c in group)
     cols = []
@@ -309,16 +310,16 @@ MIN_VOLUME_GATE_SQL = with_star(
 )
 HOSPITAL_SCORES_SQL = with_star(
     "\n, qual AS (SELECT * FROM star_join WHERE linear_mean_value > 0)\n"
-    + _scores_sql(HOSPITAL_COLUMNS, "qual", TOPICS)
+    + scores_sql(HOSPITAL_COLUMNS, "qual", TOPICS)
 ).replace("\n, qual", ",\n    qual", 1).replace(")\n,", "),", 1)
 STATE_SCORES_SQL = with_star(
-    f"SELECT * FROM ({_scores_sql(['state'], '(SELECT * FROM star_join WHERE linear_mean_value IS NOT NULL)', STATE_TOPICS)})"
+    f"SELECT * FROM ({scores_sql(['state'], '(SELECT * FROM star_join WHERE linear_mean_value IS NOT NULL)', STATE_TOPICS)})"
 )
 STATE_SCORES_WEIGHTED_SQL = with_star(
-    f"SELECT * FROM ({_scores_sql(['state'], '(SELECT * FROM star_join WHERE linear_mean_value IS NOT NULL)', STATE_TOPICS, weighted=True)})"
+    f"SELECT * FROM ({scores_sql(['state'], '(SELECT * FROM star_join WHERE linear_mean_value IS NOT NULL)', STATE_TOPICS, weighted=True)})"
 )
 HOSPITAL_QUESTION_SCORES_SQL = with_star(
-    f"""SELECT {', '.join(HOSPITAL_COLUMNS)}, {', '.join(c for _, c in TOPICS)}, survey_question FROM ({_scores_sql([*HOSPITAL_COLUMNS, 'survey_question'],
+    f"""SELECT {', '.join(HOSPITAL_COLUMNS)}, {', '.join(c for _, c in TOPICS)}, survey_question FROM ({scores_sql([*HOSPITAL_COLUMNS, 'survey_question'],
         "(SELECT * FROM star_join WHERE linear_mean_value IS NOT NULL AND contains(lower(survey_question), 'linear mean score'))", TOPICS)})"""
 )
 _STATE_WEIGHTED_RATES = f"""SELECT g.state, {rounded_ratio_sql('sum(CAST(f.survey_response_rate_percent AS DECIMAL(20,6)) * f.number_of_completed_surveys)', 'sum(f.number_of_completed_surveys)')} AS avg_survey_response_rate
@@ -383,7 +384,7 @@ HOSPITAL_SCORES_EXPORT_SQL = HOSPITAL_SCORES_SQL
 STATE_SCORES_EXPORT_SQL = STATE_SCORES_WEIGHTED_SQL
 HOSPITAL_OVERALL_TREND_SQL = with_star(
     "\n, qual AS (SELECT * FROM star_join WHERE linear_mean_value > 0),\n"
-    + f"    scored AS ({_scores_sql(TREND_GROUP, 'qual', OVERALL_TOPIC)})\n"
+    + f"    scored AS ({scores_sql(TREND_GROUP, 'qual', OVERALL_TOPIC)})\n"
     + """SELECT *, lag(overall_score) OVER w AS previous_overall_score,
        round(overall_score - lag(overall_score) OVER w, 2) AS change
 FROM scored WINDOW w AS (PARTITION BY hospital_id ORDER BY measure_start_date ASC NULLS FIRST)"""
