@@ -100,3 +100,31 @@ def test_a_failed_key_audit_fails_again_on_resume(spark, small_dir, tmp_path, mo
     for _ in range(2):
         with pytest.raises(AssertionError):
             pipeline.ScorecardRun(spark, "", str(tmp_path)).run(stop_after="star")
+
+
+def test_state_scores_from_new_deliveries_equal_those_of_all_current_rows(spark, small_dir, arrivals, tmp_path):
+    from pyspark.sql import functions as F
+
+    from scorecard.functions.numbers import trim_whitespace
+    from scorecard.operators.reports import topic_scores
+    from scorecard.plans.reports import STATE_TOPICS, tagged_rows
+    from scorecard.streaming.scores import read_state_scores, start_state_scores
+
+    _run_twice(start_state_scores, spark, arrivals, str(tmp_path / "out"), str(tmp_path / "cp"))
+    current = latest_per_key(clean_survey(read_input(spark, small_dir, "survey_rows")), merge_key_columns(), "received_at")
+    campus = F.struct("provider_id", trim_whitespace("hospital_name"))
+    rows = tagged_rows(current.filter(F.col("linear_mean_value").isNotNull())).withColumn("hospital_id", campus)
+    want = rows_of_spark(topic_scores(rows, ["state"], STATE_TOPICS, weight="number_of_completed_surveys"))
+    got = rows_of_spark(read_state_scores(spark, str(tmp_path / "out")))
+    assert len(want) > 3
+    assert_same_rows(got, want)
+
+
+def test_a_correction_replaces_what_it_corrects():
+    """Results made up for the test; the older delivery comes last."""
+    from scorecard.streaming.scores import state_sums
+
+    first = {"A": ["2017", "TX", 80, 10, 1], "B": ["2017", "TX", 70, 12, 2], "C": ["2017", "NY", None, 99, 1]}
+    sums = state_sums(first)
+    assert set(sums) == {"TX"} and sums["TX"][:5] == [12, 800, 10, 840, 12]
+    assert state_sums(first | {"A": ["2018", "NY", 80, 10, 1]})["TX"][:5] == [12, 0, 0, 840, 12]
