@@ -20,7 +20,7 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 # Exact decimal type that survey values are summed in.
 VALUE_DECIMAL = "decimal(20,6)"
-WEIGHT_DECIMAL = "decimal(18,0)"
+WEIGHT_DECIMAL = "decimal(19,0)"
 
 
 def trim_whitespace(col: Column | str) -> Column:
@@ -53,9 +53,12 @@ def parse_number(col: Column | str, kind: str = "double", on_invalid: str = "nul
 
 
 def as_value_decimal(col: Column | str) -> Column:
-    """A survey value as an exact decimal, so that sums carry no binary error."""
+    """A survey value as an exact decimal, so that sums carry no binary error.
+
+    A value of more than 14 whole digits can't be a survey result and gives NULL.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(VALUE_DECIMAL)
+    return c.try_cast(VALUE_DECIMAL)
 
 
 def ratio_rounded_units(num: Column, den: Column, places: int = 2) -> Column:

@@ -100,9 +100,9 @@ def topic_scores(
         flag = F.col(topic_flag(label))
         if weight is None:
             num = F.sum(F.when(flag, v))
-            den = F.count(F.when(flag, F.col(value)))
+            den = F.count(F.when(flag, v))
         else:
-            both = flag & F.col(value).isNotNull() & F.col(weight).isNotNull()
+            both = flag & v.isNotNull() & F.col(weight).isNotNull()
             w = F.col(weight).cast(WEIGHT_DECIMAL)
             num = F.sum(F.when(both, v * w))
             den = F.sum(F.when(both, w))
@@ -135,7 +135,7 @@ def weighted_mean(
     Only rows where both are present count; groups without such rows are
     absent, and a zero weight sum gives NULL.
     """
-    both = rows.filter(F.col(value).isNotNull() & F.col(weight).isNotNull())
+    both = rows.filter(as_value_decimal(value).isNotNull() & F.col(weight).isNotNull())
     w = F.col(weight).cast(WEIGHT_DECIMAL)
     agg = both.groupBy(*group_cols).agg(
         F.sum(as_value_decimal(value) * w).alias("_n"), F.sum(w).alias("_d")
@@ -145,9 +145,8 @@ def weighted_mean(
 
 def plain_mean(rows: DataFrame, group_cols: Sequence[str], value: str, out: str = "mean") -> DataFrame:
     """Mean of non-null ``value`` per group, rounded half up to two places."""
-    agg = rows.filter(F.col(value).isNotNull()).groupBy(*group_cols).agg(
-        F.sum(as_value_decimal(value)).alias("_n"), F.count(value).alias("_d")
-    )
+    v = as_value_decimal(value)
+    agg = rows.filter(v.isNotNull()).groupBy(*group_cols).agg(F.sum(v).alias("_n"), F.count(v).alias("_d"))
     return agg.select(*group_cols, units_to_value(ratio_rounded_units(F.col("_n"), F.col("_d"))).alias(out))
 
 

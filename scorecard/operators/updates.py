@@ -38,12 +38,12 @@ def first_by_key(
 ) -> DataFrame:
     """One row per key: ``value`` of the row smallest in ``order_by``, then in ``value``.
 
-    Rows with a NULL ``value`` are skipped. The choice is a ``min`` over a
-    struct, which Spark aggregates partially before the shuffle, so a key
-    with a third of all rows still arrives as one row per task.
+    Rows with a NULL ``value`` are skipped. The smallest value is taken per key
+    and order first, in hash tables before any shuffle. Only what is left goes
+    through the ``min`` over a struct, for which Spark sorts.
     """
     out = out or value
-    valid = source.filter(F.col(value).isNotNull())
+    valid = source.filter(F.col(value).isNotNull()).groupBy(*keys, *order_by).agg(F.min(value).alias(value))
     ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.col(value).alias("_v"))
     picked = valid.groupBy(*keys).agg(F.min(ordered).alias("_first"))
     return picked.select(*keys, F.col("_first._v").alias(out))

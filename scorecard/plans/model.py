@@ -97,7 +97,7 @@ def hospital_performance(spark: SparkSession, data_dir: str, out_dir: str | None
     target = output_dir(spark, "hospital_performance", out_dir)
     write_csv(table, f"{target}/performance")
     write_csv(performance_extremes_from(table), f"{target}/extremes", single_file=True)
-    return read_csv(spark, f"{target}/performance", schema=table.schema)
+    return read_csv(spark, f"{target}/performance", schema=table.schema, multi_line=True)
 
 
 def performance_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

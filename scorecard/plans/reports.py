@@ -121,7 +121,7 @@ def weighted_state_top3(spark: SparkSession, data_dir: str, out_dir: str | None
     """The three best states by weighted response rate plus the average, written as CSV."""
     report = weighted_state_top3_from(cleaned_rows(spark, data_dir))
     path = write_csv(report, f"{output_dir(spark, 'weighted_state_top3', out_dir)}/report", single_file=True)
-    return read_csv(spark, path, schema=report.schema)
+    return read_csv(spark, path, schema=report.schema, multi_line=True)
 
 
 def city_star_rating(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
@@ -213,14 +213,14 @@ def state_scores_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Weighted state topic scores written as a headed CSV report, read back."""
     report = state_scores_weighted(spark, data_dir)
     path = write_csv(report, f"{output_dir(spark, 'state_scores_export', out_dir)}/state_scores", single_file=True)
-    return read_csv(spark, path, schema=report.schema)
+    return read_csv(spark, path, schema=report.schema, multi_line=True)
 
 
 def hospital_scores_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hospital topic scores written as headed CSV files, read back with their types."""
     report = hospital_scores(spark, data_dir)
     path = write_csv(report, f"{output_dir(spark, 'hospital_scores_export', out_dir)}/hospital_scores")
-    return read_csv(spark, path, schema=report.schema)
+    return read_csv(spark, path, schema=report.schema, multi_line=True)
 
 
 TREND_GROUP = ["hospital_id", "hospital_name", "measure_start_date"]

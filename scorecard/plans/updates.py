@@ -12,89 +12,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecard.operators.clean import replace_with_empty
-from scorecard.operators.joins import broadcast_if_small
+from scorecard.operators.joins import null_safe_join
+from scorecard.operators.star import StarSchema, by_hospital
 from scorecard.operators.updates import first_by_key, update_from
 from scorecard.plans.common import star_schema, with_star
+from scorecard.schema import FACT_COLUMNS, MEASURE_GRAIN
 
 RATE = "survey_response_rate_percent"
 DERIVED_RATE = "survey_response_rate_float"
 
 
-def _provider_rate_per_hospital(star) -> DataFrame:
-    """Each hospital's first valid response rate of its provider number."""
-    per_provider = first_by_key(star.clean, ["provider_id"], RATE, ["received_at"], out="_rate")
-    hospitals = star.hospital.select("hospital_id", "provider_id")
-    return hospitals.join(broadcast_if_small(per_provider), "provider_id", "inner").select("hospital_id", "_rate")
+def _target(star: StarSchema) -> DataFrame:
+    """The fact with its derived rate, next to the natural attributes of its rows."""
+    return star.keyed_rows().withColumn(DERIVED_RATE, F.col(RATE))
 
 
-def _target(star) -> DataFrame:
-    return star.fact().withColumn(DERIVED_RATE, F.col(RATE))
+def _with_provider_rate(spark: SparkSession, data_dir: str, when: str) -> DataFrame:
+    """The fact's derived rate updated from the first valid rate of each row's provider number."""
+    star = star_schema(spark, data_dir)
+    first = first_by_key(star.clean, ["provider_id"], RATE, ["received_at"], out="_rate")
+    return update_from(_target(star), first, ["provider_id"], DERIVED_RATE, "_rate", when).select(*FACT_COLUMNS, DERIVED_RATE)
 
 
 def backfill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill only NULL derived rates from the provider's first valid raw rate."""
-    star = star_schema(spark, data_dir)
-    return update_from(_target(star), _provider_rate_per_hospital(star), ["hospital_id"], DERIVED_RATE, "_rate", "null")
+    return _with_provider_rate(spark, data_dir, "null")
 
 
 def update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the derived rate where the provider has a valid raw rate."""
-    star = star_schema(spark, data_dir)
-    return update_from(_target(star), _provider_rate_per_hospital(star), ["hospital_id"], DERIVED_RATE, "_rate", "matched")
+    return _with_provider_rate(spark, data_dir, "matched")
 
 
 def add_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the derived rate of the backfilled fact and add it back empty."""
-    return replace_with_empty(backfill_nulls(spark, data_dir), DERIVED_RATE, "double")
+    """Drop the fact's derived rate and add it back empty; what it held is never worked out."""
+    return replace_with_empty(_target(star_schema(spark, data_dir)), DERIVED_RATE, "double").select(*FACT_COLUMNS, DERIVED_RATE)
 
 
 def backfill_via_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill NULL fact rates from raw rows found through the four dimension lookups.
+    """Fill NULL fact rates from raw rows with the same ZIP, hospital name, measure code and question.
 
-    The natural ZIP, hospital name, measure code and question are recovered
-    per key combination, not per fact row, and the candidates are reduced to
-    one rate per natural tuple before joining.
+    These are the attributes that a fact row's four keys stand for. Plain
+    equality: a NULL among them matches nothing.
     """
     star = star_schema(spark, data_dir)
-    fact = star.fact()
-    natural = ["zip_code", "hospital_name", "source_measure_id", "survey_question"]
-    candidates = first_by_key(
-        star.clean.filter(F.col("zip_code").isNotNull()).withColumnRenamed("measure_id", "source_measure_id")
-        .withColumnRenamed("question", "survey_question"),
-        natural,
-        RATE,
-        ["received_at"],
-        out="_rate",
-    )
-    combos = fact.select("country_id", "hospital_id", "measure_id", "survey_id").distinct()
-    combos = (
-        combos.join(broadcast_if_small(star.geography.select("country_id", "zip_code")), "country_id")
-        .join(broadcast_if_small(star.hospital.select("hospital_id", "hospital_name")), "hospital_id")
-        .join(broadcast_if_small(star.measure.select("measure_id", "source_measure_id")), "measure_id")
-        .join(broadcast_if_small(star.survey.select("survey_id", "survey_question")), "survey_id")
-    )
-    # Plain equality: a NULL ZIP (or other NULL part) matches nothing.
-    found = combos.join(candidates, natural, "inner").select(
-        "country_id", "hospital_id", "measure_id", "survey_id", "_rate"
-    )
-    keys = ["country_id", "hospital_id", "measure_id", "survey_id"]
-    return update_from(fact, found, keys, RATE, "_rate", "null")
+    natural = {"zip_code": "zip_code", "hospital_name": "hospital_name", "measure_id": "source_measure_id", "question": "survey_question"}
+    candidates = first_by_key(star.clean.filter(F.col("zip_code").isNotNull()), list(natural), RATE, ["received_at"], out="_rate")
+    return update_from(star.keyed_rows(), candidates.withColumnsRenamed(natural), list(natural.values()), RATE, "_rate", "null").select(*FACT_COLUMNS)
+
+
+def _per_measure(star: StarSchema, values: DataFrame) -> DataFrame:
+    """The measure dimension with the ``_rate`` that ``values`` has for each natural measure."""
+    joined = null_safe_join(star.measure, values, MEASURE_GRAIN, "left")
+    return joined.select(*star.measure.columns, F.col("_rate").alias(DERIVED_RATE))
 
 
 def dim_enrich_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure with the rate of its fact row of smallest hospital id (then rate)."""
+    """Each measure with the rate of its fact row of smallest hospital id (then rate).
+
+    Rows are reduced to one rate per measure and hospital before ids are looked up.
+    """
     star = star_schema(spark, data_dir)
-    first = first_by_key(star.fact(), ["measure_id"], RATE, ["hospital_id"], out="_rate")
-    target = star.measure.withColumn(DERIVED_RATE, F.lit(None).cast("double"))
-    return update_from(target, first, ["measure_id"], DERIVED_RATE, "_rate", "always")
+    rated = by_hospital(star.clean).filter(F.col(RATE).isNotNull())
+    smallest = star.with_hospital_ids(rated.groupBy(*MEASURE_GRAIN, "hospital_id").agg(F.min(RATE).alias(RATE)))
+    return _per_measure(star, first_by_key(smallest, MEASURE_GRAIN, RATE, ["hospital_id"], out="_rate"))
 
 
 def dim_enrich_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure with the mean fact rate of its rows."""
+    """Each measure with the mean fact rate of its rows, which needs no ids."""
     star = star_schema(spark, data_dir)
-    means = star.fact().groupBy("measure_id").agg(F.avg(RATE).alias("_rate"))
-    target = star.measure.withColumn(DERIVED_RATE, F.lit(None).cast("double"))
-    return update_from(target, means, ["measure_id"], DERIVED_RATE, "_rate", "matched")
+    return _per_measure(star, by_hospital(star.clean).groupBy(*MEASURE_GRAIN).agg(F.avg(RATE).alias("_rate")))
 
 
 # --- SQL statements of the results -----------------------------------------

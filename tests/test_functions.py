@@ -105,3 +105,11 @@ def test_period_dates_reject_impossible_days(spark):
     texts = ["02/30/2017", "02/29/16", "02/29/17", "00/10/2017", "12/31/99"]
     rows = _one_column(spark, texts).select(parse_period_date("v").alias("d")).collect()
     assert [r.d for r in rows] == [None, dt.date(2016, 2, 29), None, None, dt.date(2099, 12, 31)]
+
+
+def test_a_huge_number_is_left_out_of_means(spark):
+    from scorecard.operators.reports import plain_mean, weighted_mean
+
+    rows = spark.createDataFrame([("x", 1e300, 5), ("x", 2.0, 5), ("x", 3.0, 9_000_000_000_000_000_000)], "g string, v double, w long")
+    assert plain_mean(rows, ["g"], "v").collect() == [("x", 2.5)]
+    assert weighted_mean(rows, ["g"], "v", "w").collect() == [("x", 3.0)]

@@ -17,6 +17,7 @@ from scorecard.streaming.upsert import read_current, upsert_latest
 TRICKY = [
     ("0000014", 'Saint "Mary" Hospital ', "02412", "a, b"),
     ("0000015", "Hôpital Général", None, ""),
+    ("0000017", "two\nlines", "6077", 'one\r\ntwo, "three"\r'),
     ("0000016", "  padded  ", "6076", 'He said ""no""'),
     ("0000016", "  padded  ", "6076", 'He said ""no""'),
 ]
@@ -25,7 +26,7 @@ TRICKY = [
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     df = spark.createDataFrame(TRICKY, "provider_id string, name string, zip string, note string")
     path = write_csv(df, str(tmp_path / "out"))
-    back = read_csv(spark, path, schema=df.schema)
+    back = read_csv(spark, path, schema=df.schema, multi_line=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
@@ -108,3 +109,13 @@ def test_null_and_empty_string_stay_apart(spark, tmp_path, null_token):
     path = write_csv(df, str(tmp_path / f"n{len(null_token)}"), null_value=null_token)
     back = read_csv(spark, path, schema=df.schema, null_value=null_token)
     assert sorted(back.collect(), key=lambda r: r.k) == [("x", None), ("y", "")]
+
+
+def test_exported_survey_text_keeps_line_breaks(spark, tmp_path, small_dir):
+    """The hospital name is made up for the test."""
+    from scorecard.plans.storage import csv_export
+
+    rows = spark.read.parquet(f"{small_dir}/survey_rows.parquet").limit(3).withColumn("hospital_name", F.lit('ST. "A"\nCLINIC, WEST\r\n'))
+    rows.write.parquet(f"{tmp_path}/in/survey_rows.parquet")
+    back = csv_export(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.select(*back.columns).collect()))
