@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _PART = 1 << 20  # bytes that are split into words at a time
 _BITS = 20  # of a word's number
 _FULL = 1_500_000  # phrases that a task holds in memory
 _BURST = 1 << 16
-_TABLE_BITS = 26  # of the table of frequent phrases: 8 MB
+_TABLE_BITS = 26  # of the table of frequent pairs: 8 MB
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _LETTERS = bytes(range(65, 91))
 _PLAIN = bytes.maketrans(_LETTERS + _ENDS + b"\t", _LETTERS.lower() + b"\n" * len(_ENDS) + b" ")
@@ -42,14 +43,16 @@ class HatTrie:
         self.containers: defaultdict[int, dict[int, int]] = defaultdict(dict)
         self.burst: set[int] = set()
 
-    def add(self, first: list[int], rest: list[int]) -> None:
+    def add(self, first: list[int], rest: list[int], times: list[int]) -> None:
+        """Count each phrase so many more times; it's quickest if phrases with the same first word follow each other."""
         containers, burst, below = self.containers, self.burst, 2 * _BITS
-        low = (1 << below) - 1
-        for path, key in zip(first, rest):
+        low, last, container = (1 << below) - 1, None, {}
+        for path, key, n in zip(first, rest, times):
             if path in burst:
                 path, key = path << _BITS | key >> below, key & low
-            container = containers[path]
-            container[key] = container.get(key, 0) + 1
+            if path != last:
+                container, last = containers[path], path
+            container[key] = container.get(key, 0) + n
         for path in [p for p, c in containers.items() if len(c) > self.most and p < 1 << _BITS]:
             burst.add(path)
             for key, n in containers.pop(path).items():
@@ -58,19 +61,20 @@ class HatTrie:
     def __len__(self) -> int:
         return sum(map(len, self.containers.values()))
 
-    def spill(self, keep: int = 0) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Take out the largest subtrees until at most ``keep`` phrases are left; yields word numbers and counts in order."""
+    def spill(self, words: list[bytes], keep: int = 0) -> Iterator[tuple[list[bytes], list[int]]]:
+        """Take out the largest subtrees until at most ``keep`` phrases are left; yields the phrases and counts of each.
+
+        ``words`` holds the words by number, each with a blank before it, and nothing at 0.
+        """
         left, mask = len(self), (1 << _BITS) - 1
         for path in sorted(self.containers, key=lambda p: len(self.containers[p]), reverse=True):
             if left <= keep:
                 return
             container = self.containers.pop(path)
             left -= len(container)
-            deep = path >> _BITS
-            for key in sorted(container):
-                packed = (path & mask) << 2 * _BITS | key if deep else key
-                words = (deep or path, packed >> 2 * _BITS, packed >> _BITS & mask, packed & mask)
-                yield tuple(w for w in words if w), container[key]
+            start = (words[path >> _BITS] + words[path & mask])[1:]
+            keys = sorted(container)
+            yield [start + words[k >> 2 * _BITS] + words[k >> _BITS & mask] + words[k & mask] for k in keys], [container[k] for k in keys]
 
 
 class _Numbers(dict):
@@ -91,16 +95,16 @@ class PhraseCounter:
     phrases of three and four words all of whose pairs ``frequent`` may hold.
     """
 
-    def __init__(self, language: str, frequent: FrequentPhrases | None = None):
-        self.language, self.frequent = language, frequent
+    def __init__(self, language: str, frequent: FrequentPairs | None = None):
+        self.language, self.frequent = zlib.crc32(language.encode()), frequent
         self.total, self.waiting, self.trie = 0, bytearray(), HatTrie()
         self.last = [b"\n"] * (LONGEST - 1)  # the words before the next ones
         self._start()
 
     def _start(self) -> None:
-        self.numbers, self.known = _Numbers(), {}
+        self.numbers, self.words, self.hashes = _Numbers(), [b""], np.zeros(1, np.int64)
 
-    def add(self, text: bytes) -> Iterator[tuple[bytes, int]]:
+    def add(self, text: bytes) -> Iterator[tuple[list[bytes], list[int]]]:
         """Count a text's phrases; yields what no longer fits into memory."""
         self.waiting += text.translate(_PLAIN) + b"\n"
         while len(self.waiting) > _PART:
@@ -110,96 +114,94 @@ class PhraseCounter:
             self._count(bytes(self.waiting[: cut + 1]))
             del self.waiting[: cut + 1]
             if len(self.numbers) > 1 << (_BITS - 1):
-                yield from self._spilled(0)
+                yield from self.trie.spill(self.words)
                 self._start()
             elif len(self.trie) > _FULL:
-                yield from self._spilled(_FULL // 2)
+                yield from self.trie.spill(self.words, _FULL // 2)
 
-    def finish(self) -> Iterator[tuple[bytes, int]]:
+    def finish(self) -> Iterator[tuple[list[bytes], list[int]]]:
         """The counts that are left; those of words and pairs include the number of all words, as the empty phrase."""
         self._count(bytes(self.waiting))
-        yield from self._spilled(0)
+        yield from self.trie.spill(self.words)
         if self.frequent is None:
-            yield b"", self.total
-
-    def _spilled(self, keep: int) -> Iterator[tuple[bytes, int]]:
-        words = list(self.numbers)[1:]
-        for numbers, n in self.trie.spill(keep):
-            yield b" ".join([words[i] for i in numbers]), n
+            yield [b""], [self.total]
 
     def _count(self, text: bytes) -> None:
         found = [*self.last, *text.replace(b"\n", b" \n ").split(b" ")]
         numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
         numbers = numbers[numbers >= 0]
-        words, before = list(self.numbers), LONGEST - 1
-        self.last = [words[i + 1] for i in numbers[-before:].tolist()]
+        new = list(islice(self.numbers, len(self.words) + 1, None))
+        self.words += [b" " + w for w in new]
+        before = LONGEST - 1
+        self.last = [self.words[i][1:] or b"\n" for i in numbers[-before:].tolist()]
         at = [numbers[i : len(numbers) - before + i] for i in range(LONGEST)]  # columns: each word and the ones before it
         if self.frequent is None:
             self.total += int((at[-1] > 0).sum())
             self._add(at[-1:], at[-1] > 0)
             self._add(at[-2:], (at[-2] > 0) & (at[-1] > 0))
         else:
-            pairs, places = np.unique(numbers[:-1] << _BITS | numbers[1:], return_inverse=True)
-            kept = np.fromiter((self._frequent(p, words) for p in pairs.tolist()), bool, len(pairs))[places]
-            size = len(at[0])
-            three = kept[1 : size + 1] & kept[2 : size + 2]
+            self.hashes = np.concatenate([self.hashes, np.array([zlib.crc32(w) for w in new], np.int64)])
+            hashes, size = self.hashes[numbers], len(at[0])
+            pairs = (numbers[:-1] > 0) & (numbers[1:] > 0) & self.frequent.may_hold(self.language, hashes[:-1], hashes[1:])
+            three = pairs[1 : size + 1] & pairs[2 : size + 2]
             self._add(at[-3:], three)
-            self._add(at, three & kept[:size])
-
-    def _frequent(self, pair: int, words: list[bytes]) -> bool:
-        first, second = pair >> _BITS, pair & ((1 << _BITS) - 1)
-        if not first or not second:
-            return False
-        if (known := self.known.get(pair)) is None:
-            known = self.known[pair] = self.frequent.may_hold(self.language, words[first + 1] + b" " + words[second + 1])
-        return known
+            self._add(at, three & pairs[:size])
 
     def _add(self, columns: list[np.ndarray], kept: np.ndarray) -> None:
         first, *rest = (c[kept] for c in columns)
         packed = np.zeros(len(first), np.int64)
         for i, c in enumerate(rest):
             packed |= c << (LONGEST - 2 - i) * _BITS
-        self.trie.add(first.tolist(), packed.tolist())
+        order = np.lexsort((packed, first)) if len(rest) > 1 else np.argsort(first << _BITS | packed >> 2 * _BITS)
+        first, packed = first[order], packed[order]
+        starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (packed[1:] != packed[:-1]))[: len(first)])
+        self.trie.add(first[starts].tolist(), packed[starts].tolist(), np.diff(starts, append=len(first)).tolist())
 
 
-class FrequentPhrases:
-    """A table of fixed size that tells which phrases can't be frequent.
+class FrequentPairs:
+    """A table of fixed size that tells which pairs of words can't be frequent.
 
-    It has a bit per hash value. Phrases that share the value of a frequent one
-    are only counted in vain, so the counts are exact however full it is.
+    It has a bit per hash value. Pairs that share the value of a frequent one are
+    only counted in vain, so the counts are exact however full it is.
     """
 
-    def __init__(self, phrases: DataFrame):
-        value = F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")).bitwiseAND((1 << _TABLE_BITS) - 1)
+    def __init__(self, pairs: DataFrame):
+        """``pairs`` holds the frequent ones: lang, phrase."""
+        words = F.split("phrase", " ")
+        value = self._value(*(F.crc32(c.cast("binary")) for c in (F.col("lang"), words[0], words[1])), F.Column.bitwiseAND)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("value") % 64).cast("int"))
-        words = phrases.select(value.alias("value")).groupBy(F.floor(F.col("value") / 64).alias("at")).agg(F.bit_or(bit).alias("bits"))
-        found = words.toArrow()  # at most 2**20 rows of two numbers
-        self.bits = np.zeros(1 << (_TABLE_BITS - 6), np.uint64)
-        self.bits[found["at"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
+        found = pairs.select(value.alias("value")).groupBy(F.floor(F.col("value") / 64).alias("at")).agg(F.bit_or(bit).alias("bits"))
+        table = found.toArrow()  # at most 2**20 rows of two numbers
+        self.bits = np.zeros(1 << (_TABLE_BITS - 6), np.int64)
+        self.bits[table["at"].to_numpy()] = table["bits"].to_numpy()
+
+    @staticmethod
+    def _value(language, first, second, both):
+        """The hash value, from those of the language and of the words."""
+        return both(language + first * 31 + second, (1 << _TABLE_BITS) - 1)
 
-    def may_hold(self, language: str, phrase: bytes) -> bool:
-        value = zlib.crc32(language.encode() + b"\n" + phrase) & ((1 << _TABLE_BITS) - 1)
-        return bool(int(self.bits[value >> 6]) >> (value & 63) & 1)
+    def may_hold(self, language: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        value = self._value(language, first, second, np.bitwise_and)
+        return self.bits[value >> 6] >> (value & 63) & 1 == 1
 
 
-def _counted(texts: DataFrame, least: int, frequent: FrequentPhrases | None = None) -> DataFrame:
+def _counted(texts: DataFrame, least: int, frequent: FrequentPairs | None = None) -> DataFrame:
     """Phrases that occur at least ``least`` times in a language, and how often."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
+    def rows(language: str, found: Iterator[tuple[list[bytes], list[int]]]) -> Iterator[pa.RecordBatch]:
+        phrases: list[bytes] = []
+        counts: list[int] = []
+        for some, n in chain(found, [([], [])]):
+            phrases += some
+            counts += n
+            if len(phrases) > 50_000 or phrases and not some:
+                columns = [pa.array([language] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+                phrases, counts = [], []
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, PhraseCounter] = {}
-
-        def rows(language: str, found: Iterator[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
-            phrases, counts = [], []
-            for phrase, n in found:
-                phrases.append(phrase)
-                counts.append(n)
-                if len(phrases) == 50_000:
-                    yield batch_of(language, phrases, counts)
-                    phrases, counts = [], []
-            if phrases:
-                yield batch_of(language, phrases, counts)
-
         for batch in batches:
             for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 if language not in counters:
@@ -208,10 +210,6 @@ def _counted(texts: DataFrame, least: int, frequent: FrequentPhrases | None = No
         for language, counter in counters.items():
             yield from rows(language, counter.finish())
 
-    def batch_of(language: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
-        columns = [pa.array([language] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
-
     runs = texts.mapInArrow(run, "lang string, phrase string, n long").withColumn("prefix", F.substring_index("phrase", " ", 2))
     merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
     return merged.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
@@ -236,7 +234,7 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int |
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(language), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where(F.col("text") != "")
     short = replace_table(_counted(texts, least), new_work_dir(spark, "word-pairs"))
-    frequent = FrequentPhrases(short.where(F.contains("phrase", F.lit(" "))))
+    frequent = FrequentPairs(short.where(F.contains("phrase", F.lit(" "))))
     long = replace_table(_counted(texts, least, frequent), new_work_dir(spark, "phrases"))
     counts, totals = short.where("phrase != ''").union(long), short.where("phrase = ''").select("lang", F.col("n").alias("total"))
 

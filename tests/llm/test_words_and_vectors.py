@@ -57,6 +57,15 @@ def test_chunks_and_long_texts_are_put_together(docs, rows, ranks, monkeypatch):
         assert pieces == byte_pairs._SPLIT.findall(whole)
 
 
+def test_splitting_at_blanks_gives_the_words_of_the_pattern():
+    rng = random.Random(9)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "B's", "'", " ", " ", " ", "\n", "\t", "\u00a0", "\x1c", "1", "é", "!", "'ll"], k=rng.randint(0, 9)))
+        words = byte_pairs._Numbers()
+        numbers = byte_pairs._Between(words).numbers(text)
+        assert [list(words)[i] for i in numbers] == byte_pairs._SPLIT.findall(text), repr(text)
+
+
 def test_encoding_of_no_rows_and_of_null_ids(spark, docs, ranks):
     assert byte_pairs.encode(docs.where("false"), ranks).collect() == []
     ids = spark.createDataFrame([(None,), ([],)], "ids array<int>")
@@ -96,21 +105,19 @@ def test_collocations(docs, rows):
 def test_trie_keeps_counts_when_containers_burst_and_subtrees_leave():
     rng = random.Random(1)
     phrases = [tuple(rng.choices(range(1, 6), k=rng.randint(1, 4))) for _ in range(5000)]
-    trie, counts = collocations.HatTrie(most=20), Counter()
+    words, trie, counts = [b"", b" a", b" b", b" c", b" d", b" e"], collocations.HatTrie(most=20), Counter()
+
+    def spill(keep):
+        for some, n in trie.spill(words, keep):
+            counts.update(dict(zip(some, n)))
+
     for start in range(0, len(phrases), 500):
         some = [p + (0,) * (4 - len(p)) for p in phrases[start : start + 500]]
-        trie.add([p[0] for p in some], [p[1] << 40 | p[2] << 20 | p[3] for p in some])
-        counts.update(dict_sum(trie.spill(keep=100)))
+        trie.add([p[0] for p in some], [p[1] << 40 | p[2] << 20 | p[3] for p in some], [1] * len(some))
+        spill(keep=100)
         assert len(trie) <= 100
-    counts.update(dict_sum(trie.spill()))
-    assert trie.burst and counts == Counter(phrases)
-
-
-def dict_sum(found):
-    out = Counter()
-    for phrase, n in found:
-        out[phrase] += n
-    return out
+    spill(keep=0)
+    assert trie.burst and counts == Counter(b"".join(words[i] for i in p)[1:] for p in phrases)
 
 
 def plain_codes(vectors, parts, entries, rounds):
