@@ -12,7 +12,9 @@ the tokens' bytes, which is as long as the vocabulary.
 from __future__ import annotations
 
 import base64
+import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +26,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from scorecard.llm.tokens import WITH_BLANKS
 from scorecard.session import new_work_dir
-from scorecard.sources.tables import replace_table
 
-CHUNK_WORDS = 1 << 22  # words of the documents of a chunk, but for the last document
-BUCKETS = 2048  # parts of the distinct words; a task holds one at a time
+CHUNK_WORDS = 1 << 21  # words of the documents of a chunk, but for the last document
+BUCKETS = 1024  # parts of the distinct words; a task holds one at a time
 _PART = 1 << 20  # characters of a text that are split into words at a time
 _BLOCK = 1 << 19  # words whose ids are put together at a time
 _SPLIT = regex.compile(WITH_BLANKS)
@@ -46,6 +47,37 @@ class _Numbers(dict):
         return n
 
 
+class _Irregular(Exception):
+    """Blanks next to other white space, where the pattern doesn't always begin a word at a blank."""
+
+
+class _Between(dict):
+    """The numbers of the words in what stands between two blanks, packed."""
+
+    def __init__(self, words: _Numbers):
+        self.words = words
+
+    def __missing__(self, text: str) -> bytes:
+        if not text or text[0].isspace() or text[-1].isspace():
+            raise _Irregular
+        packed = self[text] = self.split(" " + text)
+        return packed
+
+    def split(self, text: str) -> bytes:
+        return array("I", map(self.words.__getitem__, _SPLIT.findall(text))).tobytes()
+
+    def numbers(self, text: str) -> np.ndarray:
+        """The numbers of a text's words. Repeated parts of the text are split only once."""
+        first, *rest = text.split(" ")
+        try:
+            if rest and (not first or first[-1].isspace()):
+                raise _Irregular
+            packed = b"".join([self.split(first), *map(self.__getitem__, rest)])
+        except _Irregular:
+            packed = self.split(text)
+        return np.frombuffer(packed, np.uint32)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed with all first bytes before all second ones and so on."""
     return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
@@ -71,6 +103,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes: list[int] = []
     numbers: list[np.ndarray] = []
     words = _Numbers()
+    between = _Between(words)
 
     def rows() -> Iterator[pa.RecordBatch]:
         name = (part << 32) + chunk
@@ -79,23 +112,22 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(buckets, kind="stable")
         ends = np.searchsorted(buckets[order], np.arange(BUCKETS), "right").tolist()
         used = [(b, a, e) for b, (a, e) in enumerate(zip([0, *ends], ends)) if a < e]
-        data = [_BETWEEN.join(distinct[i] for i in order[a:e]) for _, a, e in used]
+        data = [zlib.compress(_BETWEEN.join(distinct[i] for i in order[a:e]), 1) for _, a, e in used]
         places = _pack(np.concatenate(numbers)) if numbers else _pack(np.zeros(0))
         yield pa.RecordBatch.from_pylist([{"chunk": name, "keys": keys, "sizes": sizes, "buckets": _pack(buckets), "data": places}], _SCHEMA)
         yield pa.RecordBatch.from_pylist([{"chunk": name, "bucket": b, "data": d} for (b, _, _), d in zip(used, data)], _SCHEMA)
 
     for batch in batches:
         for key, text in zip(*batch.columns):
-            before = len(numbers)
-            for some in _parts(text.as_py() or ""):
-                found = _SPLIT.findall(some)
-                numbers.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
+            own = [between.numbers(some) for some in _parts(text.as_py() or "")]
+            numbers += own
             keys.append(key.as_py())
-            sizes.append(sum(map(len, numbers[before:])))
+            sizes.append(sum(map(len, own)))
             size += sizes[-1]
             if size >= CHUNK_WORDS:
                 yield from rows()
                 keys, sizes, numbers, words, chunk, size = [], [], [], _Numbers(), chunk + 1, 0
+                between = _Between(words)
     if keys:
         yield from rows()
 
@@ -128,6 +160,19 @@ def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 at, start = upto, int(ends[upto - 1])
 
 
+def _stored_by_chunk(chunks: DataFrame) -> DataFrame:
+    """The chunks, written once to a table dealt out by ``chunk``, so that joining on it moves only the other side.
+
+    The name that Spark needs for such a table is given up at once; the files stay.
+    """
+    spark, name = chunks.sparkSession, f"distinct_words_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks.write.bucketBy(parts, "chunk").option("path", new_work_dir(spark, "distinct-words")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of every text: one row (key, ids) for each row of ``docs``.
 
@@ -137,7 +182,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    chunks = replace_table(rows.mapInArrow(_chunks, _CHUNKS), new_work_dir(spark, "distinct-words"))
+    chunks = _stored_by_chunk(rows.mapInArrow(_chunks, _CHUNKS))
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +195,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
                 if bucket != current:
                     known, current = {}, bucket
                 found = []
-                for word in data.split(_BETWEEN):
+                for word in zlib.decompress(data).split(_BETWEEN):
                     if (ids := known.get(word)) is None:
                         ids = known[word] = engine._encode_single_piece(word)
                     found.append(ids)
@@ -162,7 +207,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode_words, "chunk long, bucket int, counts binary, ids binary")
     per_chunk = encoded.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "ids"))).alias("encoded"))
     places = chunks.where("bucket is null").select("chunk", "keys", "sizes", "buckets", "data")
-    joined = places.join(per_chunk, "chunk", "left").select("keys", "sizes", "buckets", "data", "encoded")
+    joined = places.join(per_chunk.hint("shuffle_hash"), "chunk", "left").select("keys", "sizes", "buckets", "data", "encoded")
     return joined.mapInArrow(_put_together, "key long, ids array<int>").withColumnRenamed("key", key)
 
 
@@ -184,7 +229,7 @@ def decoded(encoded: DataFrame, ranks: dict[bytes, int], ids: Column) -> Column:
             some = tokens.take(row.values) if row.is_valid else None
             if some is not None and some.null_count:
                 raise ValueError("an id isn't in the vocabulary")
-            done.append(None if some is None else b"".join(some.to_pylist()))
+            done.append(None if some is None else some.buffers()[2].to_pybytes() if len(some) else b"")
         return pa.array(done, pa.binary())
 
     return look_up(ids)
