@@ -68,7 +68,7 @@ def moments_by(rows: DataFrame, group_cols: Sequence[str], columns: Sequence[str
     )
     out = {}
     for row in found.collect():
-        group, (n, *numbers) = tuple(row[: len(group_cols)]), row[len(group_cols) :]
+        group, (n, *numbers) = tuple(row[: len(group_cols)]), [x or 0 for x in row[len(group_cols) :]]
         product = dict(zip(pairs, map(int, numbers[len(columns) :])))
         table = tuple(tuple(product[min(i, j), max(i, j)] for j in size) for i in size)
         out[group] = Moments(n, tuple(map(int, numbers[: len(columns)])), table)

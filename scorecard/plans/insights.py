@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from scorecard.functions.labels import label_residual
 from scorecard.functions.numbers import as_value_decimal, trim_whitespace
+from scorecard.operators.backtest import Moments, moments_by
 from scorecard.operators.names import plain_name, similar_names
 from scorecard.operators.reports import topic_flag
 from scorecard.operators.robust import fit_robust
@@ -102,6 +105,60 @@ def robust_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def improvement_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital, the topics below average, ordered by what reaching the average would add to its expected overall score.
+
+    The gain is negative where the model's coefficient is. Topics with the same
+    gain share a priority.
+    """
+    scores = stored_hospital_scores(spark, data_dir).dropna(subset=MODEL_COLUMNS)
+    model = fit_ols(scores, MODEL_FEATURES, MODEL_TARGET)
+    means = scores.agg(*[F.avg(c) for c in MODEL_FEATURES]).first()
+    topics = F.array(
+        *[
+            F.struct(F.lit(c).alias("topic"), F.col(c).alias("score"), F.lit(mean).alias("mean_score"), ((mean - F.col(c)) * slope).alias("expected_gain"))
+            for c, mean, slope in zip(MODEL_FEATURES, means, model.coefficients)
+        ]
+    )
+    below = scores.select("hospital_id", "hospital_name", "state", F.inline(topics)).filter(F.col("mean_score") - F.col("score") > 1e-9)
+    order = Window.partitionBy("hospital_id").orderBy(F.desc("expected_gain"))  # at most a row per topic
+    return below.withColumn("priority", F.rank().over(order).cast("bigint"))
+
+
+def explained_shares(moments: Moments) -> dict[frozenset[int], float]:
+    """For every set of features, the share of the target's variance that a fit on it explains."""
+    n, sums = moments.rows, moments.sums
+    spread = np.array([[float(n * p - a * b) for p, b in zip(row, sums)] for row, a in zip(moments.products, sums)])
+    features = range(len(sums) - 1)
+    shares = {}
+    for size in range(len(sums)):
+        for some in map(list, combinations(features, size)):
+            own = spread[some, -1]
+            shares[frozenset(some)] = float(own @ np.linalg.pinv(spread[np.ix_(some, some)], rcond=1e-10, hermitian=True) @ own / spread[-1, -1]) if some else 0.0
+    return shares
+
+
+def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each topic explains of the differences in overall score, averaged over all orders of adding topics.
+
+    One aggregation gives the sums that all 32 sets of topics need. No complete
+    hospital at all is an error; NULL when the overall score never differs.
+    """
+    complete = hospital_scores(spark, data_dir).dropna(subset=MODEL_COLUMNS)
+    moments = moments_by(complete, [], MODEL_COLUMNS)[()]
+    if not moments.rows:
+        raise ValueError("no complete rows to compare topics on")
+    importances: list[float | None] = [None] * len(MODEL_FEATURES)
+    if moments.rows * moments.products[-1][-1] != moments.sums[-1] ** 2:
+        shares, count = explained_shares(moments), len(MODEL_FEATURES)
+        for i in range(count):
+            without = [s for s in shares if i not in s]
+            importances[i] = sum((shares[s | {i}] - shares[s]) / (count * comb(count - 1, len(s))) for s in without)
+    total = sum(x for x in importances if x is not None)
+    rows = [(c, x, x / total if x is not None and total else None) for c, x in zip(MODEL_FEATURES, importances)]
+    return spark.createDataFrame(rows, "topic string, importance double, share double")
+
+
 def unlisted_provider_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each surveyed hospital whose provider number isn't registered, the listed provider it most likely is.
 

@@ -120,3 +120,42 @@ def test_unlisted_providers_get_the_closest_listed_one(spark, odd_dir):
         expected.add((*row, provider, name, n, None if n is None else not elsewhere))
     assert expected
     assert {tuple(r) for r in insights.unlisted_provider_match(spark, odd_dir).collect()} == expected
+
+
+def complete_scores(spark, odd_dir):
+    rows = [r for r in reports.hospital_scores(spark, odd_dir).collect() if all(r[c] is not None for c in (*MODEL_FEATURES, MODEL_TARGET))]
+    return rows, np.array([[r[c] for c in (*MODEL_FEATURES, MODEL_TARGET)] for r in rows])
+
+
+def test_priorities_follow_the_gain_of_reaching_the_mean(spark, odd_dir):
+    rows, table = complete_scores(spark, odd_dir)
+    slopes = np.linalg.lstsq(np.column_stack([np.ones(len(table)), table[:, :-1]]), table[:, -1], rcond=None)[0][1:]
+    gains = (table[:, :-1].mean(axis=0) - table[:, :-1]) * slopes
+    below = table[:, :-1] < table[:, :-1].mean(axis=0) - 1e-9
+    expected = {(r.hospital_id, c): g for r, own, b in zip(rows, gains, below) for c, g, there in zip(MODEL_FEATURES, own, b) if there}
+    got = {(r.hospital_id, r.topic): r for r in insights.improvement_priorities(spark, odd_dir).collect()}
+    assert got.keys() == expected.keys()
+    for (hospital, topic), gain in expected.items():
+        assert got[hospital, topic].expected_gain == pytest.approx(gain, rel=1e-6, abs=1e-9)
+        assert got[hospital, topic].priority == 1 + sum(h == hospital and g.expected_gain > got[hospital, topic].expected_gain for (h, _), g in got.items())
+
+
+def test_drivers_equal_the_average_over_all_orders(spark, odd_dir):
+    from itertools import permutations
+
+    _, table = complete_scores(spark, odd_dir)
+    y = table[:, -1] - table[:, -1].mean()
+
+    def strength(some):
+        x = np.column_stack([np.ones(len(table)), table[:, list(some)]])
+        missed = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        return 1 - missed @ missed / (y @ y)
+
+    known = {frozenset(o[:k]): strength(o[:k]) for o in permutations(range(5)) for k in range(6)}
+    rises = np.zeros(5)
+    for order in permutations(range(5)):
+        for k, i in enumerate(order):
+            rises[i] += (known[frozenset(order[: k + 1])] - known[frozenset(order[:k])]) / 120
+    got = {r.topic: r for r in insights.score_drivers(spark, odd_dir).collect()}
+    assert [got[c].importance for c in MODEL_FEATURES] == pytest.approx(rises.tolist(), rel=1e-6, abs=1e-9)
+    assert [got[c].share for c in MODEL_FEATURES] == pytest.approx((rises / rises.sum()).tolist(), rel=1e-6)
