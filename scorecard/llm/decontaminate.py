@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from scorecard.session import checkpoint_root
+
 WINDOW = 10
 _WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 #: UTF-8 bytes of words in lower case, all others as blanks.
@@ -140,8 +142,8 @@ def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator
     yield block
 
 
-def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = 100_000, cut: bool = False) -> DataFrame:
-    """The documents with a column ``passages`` (n_words, spans, items, rest) of benchmark runs in their text.
+def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = 100_000, cut: bool = False, result: str = "passages") -> DataFrame:
+    """The documents with a column ``result`` (n_words, spans, items, rest) of benchmark runs in their text.
 
     Spans count words from 0, last exclusive; items are ordered as strings. With
     ``cut``, ``rest`` is the text without the runs, null if it has none. A null
@@ -152,11 +154,12 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: st
     shared = None
     for block in _blocks(items, key, item_text, block_words):
         if shared:
+            checkpoint_root(docs.sparkSession)
             docs = docs.checkpoint()
             shared.unpersist()
-        before = F.col("passages") if shared else F.lit(None).cast(_RESULT_TYPE)
+        before = F.col(result) if shared else F.lit(None).cast(_RESULT_TYPE)
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))
-        docs = docs.withColumn("passages", _matcher(shared, cut)(F.col(text), before))
+        docs = docs.withColumn(result, _matcher(shared, cut)(F.col(text), before))
     return docs
 
 
@@ -220,6 +223,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", most_hi
     Takes the options of ``find_passages``. Other columns stay as they are, and
     so do documents without such passages.
     """
-    found = find_passages(docs, items, text, cut=True, **options)
-    kept = found.where(hit_words(F.col("passages")) <= most_hit * F.col("passages.n_words"))
-    return kept.withColumn(text, F.coalesce("passages.rest", text)).drop("passages")
+    own = "_" * (max(map(len, docs.columns)) + 1)  # a name that no column has
+    found = find_passages(docs, items, text, cut=True, result=own, **options)
+    passages = F.col(own)
+    kept = found.where(hit_words(passages) <= most_hit * passages["n_words"])
+    return kept.withColumn(text, F.coalesce(passages["rest"], text)).drop(own)

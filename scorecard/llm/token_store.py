@@ -206,7 +206,7 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # as many rows as the writing job had partitions
     earlier = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     totals = parts.select("part", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    return stored.join(totals, "part").withColumn("before", F.col("before") + F.col("earlier")).drop("earlier")
+    return stored.join(F.broadcast(totals), "part").withColumn("before", F.col("before") + F.col("earlier")).drop("earlier")
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:
@@ -217,9 +217,14 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
 def read_keys(spark: SparkSession, path: str, keys: Sequence[int]) -> DataFrame:
     """The documents with the given keys, as ``read_all`` returns them; keys not in the store have no row.
 
-    Only shards whose range of keys holds one of them are read. A repeated key
-    in ``keys`` asks for the next document with that key.
+    The shards whose range of keys holds one of them are looked up first; only
+    their ids are read. A repeated key in ``keys`` asks for the next document with
+    that key.
     """
     wanted = sorted(keys)
     holds = F.exists(F.array(*map(F.lit, wanted)).cast("array<long>"), lambda k: k.between(F.col("first_key"), F.col("last_key")))
-    return _read(_shards(spark, path).where(holds), wanted)
+    named = spark.read.parquet(path).where(holds).select("part", "shard").collect()  # for a key that doesn't repeat, one shard
+    chosen = F.lit(False)
+    for part, shard in named:
+        chosen = chosen | ((F.col("part") == part) & (F.col("shard") == shard))
+    return _read(_shards(spark, path).where(chosen), wanted)
