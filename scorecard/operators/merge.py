@@ -3,15 +3,15 @@
 Redelivered survey rows and re-recorded registry entries replace earlier
 versions. The newest row per key wins; rows tied on the timestamp are
 ordered by their remaining columns, so the choice is the same for any input
-order or partitioning. The pick is a ``max`` over a struct, aggregated
-partially in every task before the shuffle.
+order or partitioning. The rows are shuffled once by key and sorted only there;
+a key has as many versions as it had deliveries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,9 @@ def latest_per_key(
     ``keys`` may be expressions (a trimmed name, say); NULL matches NULL.
     The rows keep their own columns and order.
     """
-    cols = df.columns
-    key_exprs = [F.col(k) if isinstance(k, str) else k for k in keys]
-    key_names = [f"_k{i}" for i in range(len(key_exprs))]
-    rest = [c for c in cols if c != ts]
-    version = F.struct(F.col(ts).alias(ts), *[F.col(c).alias(c) for c in rest])
-    picked = (
-        df.select(*[e.alias(n) for e, n in zip(key_exprs, key_names)], version.alias("_v"))
-        .groupBy(*key_names)
-        .agg(F.max("_v").alias("_v"))
-    )
-    return picked.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    keyed = df.withColumns({f"_k{i}": F.col(k) if isinstance(k, str) else k for i, k in enumerate(keys)})
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    newest = [F.desc(c) for c in [ts, *[c for c in df.columns if c != ts]]]
+    # Shuffling first keeps Spark from also ranking, and so sorting, the rows before the shuffle.
+    ranked = keyed.repartition(*key_names).withColumn("_n", F.row_number().over(Window.partitionBy(*key_names).orderBy(*newest)))
+    return ranked.filter("_n = 1").select(*df.columns)

@@ -1,13 +1,13 @@
 """Cleaning, validating and merging delivered survey rows; the provider registry.
 
-Every job here is a narrow pass over the raw rows (typing, filters) or one
-aggregation keyed on a small grain (latest version per key), so work splits
-evenly over tasks however the rows are skewed across providers.
+Every job here is a narrow pass over the raw rows (typing, filters) or picks a
+version per key of a small grain, so work splits evenly over tasks however the
+rows are skewed across providers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecard.functions.numbers import parse_number, trim_whitespace
@@ -213,19 +213,19 @@ def missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value columns that a later delivery changed, per hospital, measure and period.
 
-    Per merge key, the earliest and the latest delivered row are picked with
-    a ``min`` and a ``max`` over a struct led by the receipt time (aggregated
-    partially before the shuffle, so copies of one row never pile up in a
-    task). Keys whose earliest and latest rows came in different files are
-    compared on the five value columns; each column that differs, NULL
-    counting as a value, gives one row with both values.
+    The rows are shuffled and sorted once by merge key and receipt time; a key's
+    first row then meets its last one. Keys whose earliest and latest rows came in
+    different files are compared on the five value columns; each column that
+    differs, NULL counting as a value, gives one row with both values.
     """
     clean = cleaned_rows(spark, data_dir)
     values = list(VALUE_TYPES)
-    rest = [c for c in clean.columns if c != "received_at"]
-    version = F.struct(F.col("received_at"), *[F.col(c) for c in rest])
-    keys = [e.alias(c) for e, c in zip(merge_key_columns(), MERGE_KEY)]
-    pairs = clean.groupBy(*keys).agg(F.min(version).alias("_first"), F.max(version).alias("_latest"))
+    keyed = clean.select(*clean.columns, F.struct(*[e.alias(c) for e, c in zip(merge_key_columns(), MERGE_KEY)]).alias("_key"))
+    order = Window.partitionBy("_key").orderBy("received_at", *[c for c in clean.columns if c != "received_at"])
+    version = F.struct("source_file", *values)
+    latest = F.last(version).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    pairs = keyed.select("_key", version.alias("_first"), latest.alias("_latest"), F.row_number().over(order).alias("_n")).filter("_n = 1")
+    pairs = pairs.select("_key.*", "_first", "_latest")
     redelivered = pairs.filter(~F.col("_first.source_file").eqNullSafe(F.col("_latest.source_file")))
     changes = F.array(
         *[

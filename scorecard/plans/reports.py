@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scorecard.functions.numbers import units_to_value, value_to_units
 from scorecard.functions.text import contains_ignoring_ascii_case, equals_ignoring_case_and_space
+from scorecard.operators.joins import null_safe_join
 from scorecard.operators.keys import with_position
 from scorecard.operators.reports import (
     GATE_ENTITY,
@@ -28,7 +29,7 @@ from scorecard.operators.reports import (
     volume_gate,
     weighted_mean as weighted_mean_by,
 )
-from scorecard.operators.star import StarSchema, build_star_schema, by_hospital
+from scorecard.operators.star import StarSchema, by_hospital
 from scorecard.plans.common import (
     CLEAN_ROWS_CTE,
     STAR_CTES,
@@ -41,7 +42,8 @@ from scorecard.plans.common import (
     survey_clean_select,
     with_star,
 )
-from scorecard.schema import STATE_SCORE_COLUMNS, TOPICS, topic_pattern
+from scorecard.schema import STATE_SCORE_COLUMNS, SURVEY_GRAIN, TOPICS, topic_pattern
+from scorecard.session import checkpoint_root
 from scorecard.sources.csv import read_csv, write_csv
 
 HOSPITAL_COLUMNS = ["hospital_id", "hospital_name", "zip_code", "state"]
@@ -149,17 +151,18 @@ def city_star_rating(spark: SparkSession, data_dir: str, city: str | None = None
 def state_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """State topic scores under the earlier report rules, for reconciling with reports made by them.
 
-    Missing numbers count as zero, the survey dimension is matched on
-    question and answer only (each row repeats once per footnote variant),
-    and the gate adds the survey count of every row.
+    Missing numbers count as zero, a row counts once per star-rating footnote that
+    its question and answer ever came with, and the gate adds the survey count of
+    every row. The footnotes are counted first, so that no row is repeated.
     """
-    zeroed = cleaned_rows(spark, data_dir, on_invalid="zero")
-    star = build_star_schema(cleaned_rows(spark, data_dir))
-    star = StarSchema(zeroed, star.geography, star.hospital, star.measure, star.survey)
-    flags = [topic_flag(label) for label, _ in STATE_TOPICS]
-    rows = star.keyed_rows(survey_match="question_answer", survey=tag_topics(star.survey, STATE_TOPICS))
-    rows = rows.select("state", *GATE_ENTITY, "linear_mean_value", "number_of_completed_surveys", *flags)
-    return topic_scores(rows, ["state"], STATE_TOPICS, gate="row_sum")
+    checkpoint_root(spark)
+    question = ["survey_question", "answer_description"]
+    footnotes = by_hospital(cleaned_rows(spark, data_dir)).select(*SURVEY_GRAIN).distinct()
+    repeats = footnotes.groupBy(*question).agg(F.count("*").alias("_repeats")).checkpoint()
+    rows = by_hospital(cleaned_rows(spark, data_dir, on_invalid="zero"))
+    rows = null_safe_join(rows, tag_topics(repeats, STATE_TOPICS), question)
+    rows = rows.withColumn("number_of_completed_surveys", F.col("number_of_completed_surveys") * F.col("_repeats"))
+    return topic_scores(rows, ["state"], STATE_TOPICS, weight="_repeats", gate="row_sum")
 
 
 def _state_plain_rates(clean: DataFrame) -> DataFrame:

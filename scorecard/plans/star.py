@@ -9,9 +9,12 @@ join on the full grain, where adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecard.operators.joins import broadcast_if_small, null_safe_join
 from scorecard.operators.keys import extend_keys, with_surrogate_key
 from scorecard.operators.star import (
     STAR_JOIN_COLUMNS,
@@ -141,41 +144,49 @@ def _split_loads(clean: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return clean.filter(before), clean.filter(~before)
 
 
-def extended_star_schema(clean: DataFrame, cutoff: str = INCREMENTAL_CUTOFF) -> tuple[StarSchema, DataFrame]:
-    """Dimensions over the first load, extended with the grains of all rows.
+class ExtendedStarSchema(StarSchema):
+    """The dimensions of a first load, extended with the grains of all rows, each on first use.
 
-    First-load grains keep the ids they get from the first-load rows alone;
-    grains first seen later are numbered after them in grain order. Returns
-    the extended schema (over all rows) and the second-load rows.
+    Grains of the first load keep their ids; those first seen later are numbered
+    after them in grain order.
     """
-    first_rows, later_rows = _split_loads(clean, cutoff)
-    first = build_star_schema(first_rows)
-    natural = clean.withColumnRenamed("measure_id", "source_measure_id").withColumnRenamed(
-        "question", "survey_question"
-    )
-    geography = extend_keys(first.geography, clean, GEOGRAPHY_GRAIN, "country_id")
-    geography = geography.select(
-        "country_id", F.lit(COUNTRY_NAME).alias("country_name"), *GEOGRAPHY_GRAIN
-    ).checkpoint(eager=True)
-    # Hospitals compare their geography by its natural attributes; with the
-    # first-load geography ids unchanged, comparing the extended id is the same.
-    from scorecard.operators.joins import null_safe_join
-
-    sites = clean.select("provider_id", "hospital_name", "city", "location", "state", "zip_code").distinct()
-    located = null_safe_join(sites, geography.select("country_id", *GEOGRAPHY_GRAIN), GEOGRAPHY_GRAIN)
-    hospital = extend_keys(first.hospital, located.select(*HOSPITAL_GRAIN), HOSPITAL_GRAIN, "hospital_id")
-    hospital = hospital.select(
-        "hospital_id", "country_id", "provider_id", "hospital_name", "city", "location"
-    ).checkpoint(eager=True)
-    measure = extend_keys(first.measure, natural, MEASURE_GRAIN, "measure_id").checkpoint(eager=True)
-    survey = extend_keys(first.survey, natural, SURVEY_GRAIN, "survey_id").checkpoint(eager=True)
-    return StarSchema(clean, geography, hospital, measure, survey), later_rows
+
+    def __init__(self, clean: DataFrame, first: StarSchema) -> None:
+        super().__init__(clean)
+        self.first = first
+        self.natural = clean.withColumnsRenamed({"measure_id": "source_measure_id", "question": "survey_question"})
+
+    @cached_property
+    def geography(self) -> DataFrame:
+        grown = extend_keys(self.first.geography, self.clean, GEOGRAPHY_GRAIN, "country_id")
+        grown = grown.select("country_id", F.lit(COUNTRY_NAME).alias("country_name"), *GEOGRAPHY_GRAIN)
+        return broadcast_if_small(grown.checkpoint())
+
+    @cached_property
+    def hospital(self) -> DataFrame:
+        # The first load's geography ids are unchanged, so comparing hospitals by the extended id is the same.
+        sites = self.clean.select("provider_id", "hospital_name", "city", "location", "state", "zip_code").distinct()
+        places = self.geography.select("country_id", *GEOGRAPHY_GRAIN)
+        located = null_safe_join(sites, places, GEOGRAPHY_GRAIN, broadcast_right=False)
+        grown = extend_keys(self.first.hospital, located.select(*HOSPITAL_GRAIN), HOSPITAL_GRAIN, "hospital_id")
+        columns = ["hospital_id", "country_id", "provider_id", "hospital_name", "city", "location"]
+        return broadcast_if_small(grown.select(*columns).checkpoint())
+
+    @cached_property
+    def measure(self) -> DataFrame:
+        return broadcast_if_small(extend_keys(self.first.measure, self.natural, MEASURE_GRAIN, "measure_id").checkpoint())
+
+    @cached_property
+    def survey(self) -> DataFrame:
+        return broadcast_if_small(extend_keys(self.first.survey, self.natural, SURVEY_GRAIN, "survey_id").checkpoint())
 
 
 def dimension_key_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the geography and hospital dimensions with a later load, keeping every id."""
     out = output_dir(spark, "dimension_key_extend", out_dir)
-    extended, _ = extended_star_schema(cleaned_rows(spark, data_dir))
+    clean = cleaned_rows(spark, data_dir)
+    first_rows, _ = _split_loads(clean, INCREMENTAL_CUTOFF)
+    extended = ExtendedStarSchema(clean, build_star_schema(first_rows))
     write_table(extended.geography, f"{out}/dim_geography")
     return read_table(spark, write_table(extended.hospital, f"{out}/dim_hospital"))
 
@@ -188,10 +199,10 @@ def fact_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = output_dir(spark, "fact_incremental_load", out_dir)
     clean = cleaned_rows(spark, data_dir)
-    first_rows, _ = _split_loads(clean, INCREMENTAL_CUTOFF)
+    first_rows, later_rows = _split_loads(clean, INCREMENTAL_CUTOFF)
     first = build_star_schema(first_rows)
     fact_path = write_table(first.fact(), f"{out}/fact_survey")
-    extended, later_rows = extended_star_schema(clean)
+    extended = ExtendedStarSchema(clean, first)
     for name, df in [
         ("dim_geography", extended.geography),
         ("dim_hospital", extended.hospital),

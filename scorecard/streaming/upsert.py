@@ -6,8 +6,7 @@ loses no older row. Reading the table picks the newest row of each key.
 Appending the same rows again changes nothing that a reader sees: exact repeats
 collapse, and an older row never beats a newer one.
 
-To drop outdated versions, write :func:`read_current` to a new folder and go on
-with that one.
+Outdated versions make each read slower; :func:`write_current` leaves them behind.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scorecard.operators.merge import latest_per_key
-from scorecard.sources.tables import write_table
+from scorecard.sources.tables import read_table, write_table
 
 
 def upsert_latest(updates: DataFrame, path: str) -> None:
@@ -32,3 +31,12 @@ def read_current(
     """The table's current rows: per key, the row with the greatest ``ts``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return latest_per_key(reader.parquet(path), keys, ts)
+
+
+def write_current(spark: SparkSession, path: str, new_path: str, keys: Sequence[str | Column], ts: str) -> DataFrame:
+    """Write the table's current rows alone to ``new_path``, where further upserts then go.
+
+    ``new_path`` must not exist yet. The table at ``path`` stays as it is; stop
+    upserts to it first, since rows added meanwhile may be missed.
+    """
+    return read_table(spark, write_table(read_current(spark, path, keys, ts), new_path, mode="error"))

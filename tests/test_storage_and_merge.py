@@ -11,7 +11,7 @@ from scorecard.operators.keys import extend_keys, with_position, with_surrogate_
 from scorecard.operators.merge import latest_per_key
 from scorecard.sources.csv import read_csv, write_csv
 from scorecard.sources.tables import append_rows, declare_table, read_table, replace_table
-from scorecard.streaming.upsert import read_current, upsert_latest
+from scorecard.streaming.upsert import read_current, upsert_latest, write_current
 
 # Made-up texts for the test: quotes, commas, padding, accents and an empty string.
 TRICKY = [
@@ -83,6 +83,10 @@ def test_upsert_is_idempotent_and_never_goes_back_in_time(spark, tmp_path):
         upsert_latest(batch, path)
     got = sorted((r.provider_id, r.value) for r in read_current(spark, path, keys, "received_at", first.schema).collect())
     assert got == [("1", 1.0), ("2", 6.0), ("3", 7.0)]
+    moved = write_current(spark, path, str(tmp_path / "moved"), keys, "received_at")
+    assert sorted((r.provider_id, r.value) for r in moved.collect()) == got
+    upsert_latest(older, str(tmp_path / "moved"))
+    assert read_current(spark, str(tmp_path / "moved"), keys, "received_at").count() == 3
 
 
 def test_positions_are_dense_and_follow_the_order_for_any_partitioning(spark):
