@@ -19,11 +19,11 @@ from scorecard.operators.names import plain_name, similar_names
 from scorecard.operators.reports import topic_flag
 from scorecard.operators.robust import fit_robust
 from scorecard.operators.stats import fit_ols, with_residuals
-from scorecard.plans.common import star_schema, survey_rows
+from scorecard.plans.common import cleaned_rows, star_schema, survey_rows
 from scorecard.plans.ingest import registry_current
 from scorecard.plans.model import MODEL_COLUMNS, stored_hospital_scores
 from scorecard.plans.profiles import unmatched_keys
-from scorecard.plans.reports import HOSPITAL_COLUMNS, hospital_scores, hospital_scores_from, tagged_rows
+from scorecard.plans.reports import HOSPITAL_COLUMNS, hospital_scores_from, scores_by_attributes, tagged_rows
 from scorecard.plans.trends import PERIOD
 from scorecard.schema import MODEL_FEATURES, MODEL_TARGET, SCORE_COLUMNS, TOPICS
 
@@ -43,7 +43,7 @@ def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each task summarises its scores in sketches of bounded size, which are merged.
     """
-    scores = long_scores(hospital_scores(spark, data_dir), ["hospital_id", "state"])
+    scores = long_scores(scores_by_attributes(cleaned_rows(spark, data_dir)), ["state"])
     found = F.percentile_approx("score", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY).alias("_found")
     grouped = scores.groupingSets([["state", "topic"], ["topic"]], "state", "topic").agg(F.count("score").alias("hospitals"), found)
     return grouped.select("state", "topic", "hospitals", *[F.get("_found", F.lit(i)).alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
@@ -144,7 +144,7 @@ def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregation gives the sums that all 32 sets of topics need. No complete
     hospital at all is an error; NULL when the overall score never differs.
     """
-    complete = hospital_scores(spark, data_dir).dropna(subset=MODEL_COLUMNS)
+    complete = scores_by_attributes(cleaned_rows(spark, data_dir)).dropna(subset=MODEL_COLUMNS)
     moments = moments_by(complete, [], MODEL_COLUMNS)[()]
     if not moments.rows:
         raise ValueError("no complete rows to compare topics on")

@@ -23,8 +23,8 @@ from scorecard.operators.stats import (
     performance_table,
     with_residuals,
 )
-from scorecard.plans.common import output_dir
-from scorecard.plans.reports import HOSPITAL_SCORES_SQL, hospital_scores
+from scorecard.plans.common import cleaned_rows, output_dir
+from scorecard.plans.reports import HOSPITAL_SCORES_SQL, hospital_scores, scores_by_attributes
 from scorecard.schema import MODEL_FEATURES, MODEL_TARGET, SCORE_COLUMNS
 from scorecard.session import checkpoint_root
 from scorecard.sources.csv import read_csv, write_csv
@@ -121,12 +121,12 @@ def top_residuals(spark: SparkSession, data_dir: str, k: int = TOP_RESIDUAL_COUN
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of topic scores, with the pair's row count."""
-    return correlation_pairs(hospital_scores(spark, data_dir), SCORE_COLUMNS)
+    return correlation_pairs(scores_by_attributes(cleaned_rows(spark, data_dir)), SCORE_COLUMNS)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic score's correlation with the overall score, strongest first."""
-    return correlations_with(hospital_scores(spark, data_dir), MODEL_TARGET, SCORE_COLUMNS)
+    return correlations_with(scores_by_attributes(cleaned_rows(spark, data_dir)), MODEL_TARGET, SCORE_COLUMNS)
 
 
 def score_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def score_correlations(spark: SparkSession, data_dir: str, out_dir: str | None =
     The label column ``score`` comes first; the matrix is read back from the
     written file.
     """
-    matrix = square_matrix(hospital_scores(spark, data_dir), SCORE_COLUMNS)
+    matrix = square_matrix(scores_by_attributes(cleaned_rows(spark, data_dir)), SCORE_COLUMNS)
     path = f"{output_dir(spark, 'score_correlations', out_dir)}/correlations"
     write_csv(matrix, path, single_file=True)
     return read_csv(spark, path, schema=matrix.schema)

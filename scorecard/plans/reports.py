@@ -63,10 +63,14 @@ def min_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.with_hospital_ids(volume_gate(by_hospital(star.clean), ["hospital_id"], flag=True))
 
 
+def scores_by_attributes(clean: DataFrame) -> DataFrame:
+    """Ten gated topic scores per hospital over positive linear scores, with its attributes for an id."""
+    return topic_scores(tagged_rows(clean.filter(F.col("linear_mean_value") > 0)), HOSPITAL_COLUMNS, TOPICS)
+
+
 def hospital_scores_from(star: StarSchema) -> DataFrame:
-    """Ten gated topic scores per hospital over positive linear scores."""
-    qualifying = tagged_rows(star.clean.filter(F.col("linear_mean_value") > 0))
-    return star.with_hospital_ids(topic_scores(qualifying, HOSPITAL_COLUMNS, TOPICS))
+    """Ten gated topic scores per hospital, with the dimension's ids."""
+    return star.with_hospital_ids(scores_by_attributes(star.clean))
 
 
 def hospital_scores(spark: SparkSession, data_dir: str) -> DataFrame:
