@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorecard.operators.keys import extend_keys, with_position, with_surrogate_key
 from scorecard.operators.merge import latest_per_key
-from scorecard.sources.csv import read_csv, write_csv
+from scorecard.schema import DELIVERED_HEADERS, text_schema
+from scorecard.sources.csv import load_deliveries, read_csv, write_csv
 from scorecard.sources.tables import append_rows, declare_table, read_table, replace_table
 from scorecard.streaming.upsert import read_current, upsert_latest, write_current
 
@@ -30,6 +31,24 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_csv_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatch, compression):
+    monkeypatch.setattr("scorecard.sources.csv.ROWS_PER_FILE", 2)
+    df = spark.createDataFrame(TRICKY, "provider_id string, name string, zip string, note string").coalesce(1)
+    path = write_csv(df, str(tmp_path / "out"), compression=compression)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+    assert sorted(read_csv(spark, path, schema=df.schema, multi_line=True).collect()) == sorted(df.collect())
+
+
+def test_compressed_deliveries_count_under_their_own_name(spark, tmp_path):
+    df = spark.createDataFrame([tuple(map(str, range(len(DELIVERED_HEADERS))))], text_schema(DELIVERED_HEADERS)).coalesce(1)
+    write_csv(df, str(tmp_path / "in"), compression="gzip")
+    [file] = (tmp_path / "in").glob("part-*")
+    assert file.name.endswith(".csv.gz")
+    [row] = load_deliveries(spark, str(tmp_path / "in")).collect()
+    assert tuple(row) == (*df.first(), file.name[: -len(".gz")])
+
+
 def test_replace_table_twice_leaves_one_copy(spark, tmp_path):
     df = spark.createDataFrame([(1, "x"), (2, "y")], "k bigint, v string")
     path = str(tmp_path / "t")
