@@ -40,6 +40,8 @@ UNKNOWN_MEASURE = "unknown measure"
 BAD_PERIOD = "bad period"
 # The merge key of a delivered survey row: hospital, measure and period.
 MERGE_KEY = ["provider_id", "hospital_name", "measure_id", "measure_start_date", "measure_end_date"]
+# How many leading parts of the merge key name the hospital, whose rows are shuffled together.
+HOSPITAL_PARTS = 2
 
 
 def survey_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +189,7 @@ def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | N
     target = f"{output_dir(spark, 'survey_redelivery_merge', out_dir)}/current"
     rows = cleaned_rows(spark, data_dir)
     upsert_latest(rows, target)
-    return read_current(spark, target, merge_key_columns(), "received_at", rows.schema)
+    return read_current(spark, target, merge_key_columns(), "received_at", rows.schema, HOSPITAL_PARTS)
 
 
 def missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,19 @@ def upsert_latest(updates: DataFrame, path: str) -> None:
 
 
 def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str | Column], ts: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str | Column],
+    ts: str,
+    schema: T.StructType | None = None,
+    together: int | None = None,
 ) -> DataFrame:
-    """The table's current rows: per key, the row with the greatest ``ts``."""
+    """The table's current rows: per key, the row with the greatest ``ts``.
+
+    ``together`` is that of :func:`scorecard.operators.merge.latest_per_key`.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return latest_per_key(reader.parquet(path), keys, ts)
+    return latest_per_key(reader.parquet(path), keys, ts, together)
 
 
 def write_current(spark: SparkSession, path: str, new_path: str, keys: Sequence[str | Column], ts: str) -> DataFrame:
