@@ -215,19 +215,20 @@ def missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value columns that a later delivery changed, per hospital, measure and period.
 
-    The rows are shuffled and sorted once by merge key and receipt time; a key's
+    The rows are shuffled once by hospital, where they compress well, and sorted by merge key and receipt time; a key's
     first row then meets its last one. Keys whose earliest and latest rows came in
     different files are compared on the five value columns; each column that
     differs, NULL counting as a value, gives one row with both values.
     """
     clean = cleaned_rows(spark, data_dir)
     values = list(VALUE_TYPES)
-    keyed = clean.select(*clean.columns, F.struct(*[e.alias(c) for e, c in zip(merge_key_columns(), MERGE_KEY)]).alias("_key"))
-    order = Window.partitionBy("_key").orderBy("received_at", *[c for c in clean.columns if c != "received_at"])
+    keys = [f"_k{i}" for i in range(len(MERGE_KEY))]
+    keyed = clean.withColumns(dict(zip(keys, merge_key_columns()))).repartition(*keys[:HOSPITAL_PARTS])
+    order = Window.partitionBy(*keys).orderBy("received_at", *[c for c in clean.columns if c != "received_at"])
     version = F.struct("source_file", *values)
     latest = F.last(version).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    pairs = keyed.select("_key", version.alias("_first"), latest.alias("_latest"), F.row_number().over(order).alias("_n")).filter("_n = 1")
-    pairs = pairs.select("_key.*", "_first", "_latest")
+    pairs = keyed.select(*keys, version.alias("_first"), latest.alias("_latest"), F.row_number().over(order).alias("_n")).filter("_n = 1")
+    pairs = pairs.select(*[F.col(k).alias(c) for k, c in zip(keys, MERGE_KEY)], "_first", "_latest")
     redelivered = pairs.filter(~F.col("_first.source_file").eqNullSafe(F.col("_latest.source_file")))
     changes = F.array(
         *[
