@@ -67,13 +67,26 @@ def _per_measure(star: StarSchema, values: DataFrame) -> DataFrame:
     return joined.select(*star.measure.columns, F.col("_rate").alias(DERIVED_RATE))
 
 
+def text_start(column: str) -> F.Column:
+    """The first seven bytes of a text as a number that sorts like them; -1 for NULL.
+
+    Hash tables can keep the least number per group, but not the least text.
+    """
+    head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
+    return F.coalesce(F.conv(head, 16, 10).cast("bigint"), F.lit(-1))
+
+
 def dim_enrich_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure with the rate of its fact row of smallest hospital id (then rate).
 
-    Rows are reduced to one rate per measure and hospital before ids are looked up.
+    Hospital ids follow the provider numbers, so only rows whose provider number
+    begins like their measure's first one can hold that id. Just these are reduced to
+    one rate per measure and hospital, whose ids are then looked up.
     """
     star = star_schema(spark, data_dir)
-    rated = by_hospital(star.clean).filter(F.col(RATE).isNotNull())
+    rated = by_hospital(star.clean).filter(F.col(RATE).isNotNull()).withColumn("_start", text_start("provider_id"))
+    first = rated.groupBy(*MEASURE_GRAIN).agg(F.min("_start").alias("_first"))
+    rated = null_safe_join(rated, first, MEASURE_GRAIN).filter("_start = _first")
     smallest = star.with_hospital_ids(rated.groupBy(*MEASURE_GRAIN, "hospital_id").agg(F.min(RATE).alias(RATE)))
     return _per_measure(star, first_by_key(smallest, MEASURE_GRAIN, RATE, ["hospital_id"], out="_rate"))
 
