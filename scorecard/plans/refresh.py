@@ -15,7 +15,7 @@ from scorecard.operators.merge import latest_per_key
 from scorecard.operators.reports import topic_scores
 from scorecard.operators.stats import performance_table
 from scorecard.plans.common import cleaned_rows, output_dir, star_schema
-from scorecard.plans.ingest import merge_key_columns
+from scorecard.plans.ingest import HOSPITAL_PARTS, merge_key_columns
 from scorecard.plans.model import MODEL_COLUMNS
 from scorecard.plans.reports import tagged_rows
 from scorecard.plans.trends import CAMPUS, PERIOD, period_scores
@@ -70,7 +70,7 @@ def publication(clean: DataFrame) -> DataFrame:
     A campus is a provider number and a hospital name without surrounding white
     space. Without campuses that have all scores of the model, the publication is empty.
     """
-    current = latest_per_key(clean.filter(F.col("received_at").isNotNull()), merge_key_columns(), "received_at")
+    current = latest_per_key(clean.filter(F.col("received_at").isNotNull()), merge_key_columns(), "received_at", HOSPITAL_PARTS)
     rows = tagged_rows(current.withColumn("hospital_name", trim_whitespace("hospital_name")).filter(F.col("linear_mean_value") > 0))
     checkpoint_root(clean.sparkSession)
     scores = topic_scores(rows.withColumn("hospital_id", F.struct(*CAMPUS)), ["hospital_id"]).dropna(subset=MODEL_COLUMNS).checkpoint()
