@@ -18,7 +18,7 @@ from scorecard.session import checkpoint_root
 WHEN_MODES = ("null", "matched", "always")
 
 
-def _sized(source: DataFrame) -> DataFrame:
+def stored_side(source: DataFrame) -> DataFrame:
     """Materialize a per-key source once, then broadcast it only if its row count allows.
 
     The source is an aggregate over many rows; storing it in the checkpoint
@@ -66,7 +66,7 @@ def update_from(
     """
     if when not in WHEN_MODES:
         raise ValueError(f"when must be one of {WHEN_MODES}")
-    side = _sized(source.select(*on, F.col(source_col).alias("_new"), F.lit(True).alias("_matched")))
+    side = stored_side(source.select(*on, F.col(source_col).alias("_new"), F.lit(True).alias("_matched")))
     joined = target.join(side, list(on), "left")
     new: Column
     if when == "null":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorecard.operators.clean import replace_with_empty
 from scorecard.operators.joins import null_safe_join
 from scorecard.operators.star import StarSchema, by_hospital
-from scorecard.operators.updates import first_by_key, update_from
+from scorecard.operators.updates import first_by_key, stored_side, update_from
 from scorecard.plans.common import star_schema, with_star
 from scorecard.schema import FACT_COLUMNS, MEASURE_GRAIN
 
@@ -53,12 +53,17 @@ def backfill_via_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill NULL fact rates from raw rows with the same ZIP, hospital name, measure code and question.
 
     These are the attributes that a fact row's four keys stand for. Plain
-    equality: a NULL among them matches nothing.
+    equality: a NULL among them matches nothing. Only rows without a rate are looked
+    up, and only in raw rows of hospitals that have such rows.
     """
     star = star_schema(spark, data_dir)
     natural = {"zip_code": "zip_code", "hospital_name": "hospital_name", "measure_id": "source_measure_id", "question": "survey_question"}
-    candidates = first_by_key(star.clean.filter(F.col("zip_code").isNotNull()), list(natural), RATE, ["received_at"], out="_rate")
-    return update_from(star.keyed_rows(), candidates.withColumnsRenamed(natural), list(natural.values()), RATE, "_rate", "null").select(*FACT_COLUMNS)
+    site = ["zip_code", "hospital_name"]
+    lacking = stored_side(star.clean.filter(F.col(RATE).isNull()).select(*site).distinct())
+    candidates = first_by_key(star.clean.join(lacking, site, "left_semi"), list(natural), RATE, ["received_at"], out="_rate")
+    rows = star.keyed_rows()
+    filled = update_from(rows.filter(F.col(RATE).isNull()), candidates.withColumnsRenamed(natural), list(natural.values()), RATE, "_rate", "null")
+    return rows.filter(F.col(RATE).isNotNull()).unionByName(filled).select(*FACT_COLUMNS)
 
 
 def _per_measure(star: StarSchema, values: DataFrame) -> DataFrame:
