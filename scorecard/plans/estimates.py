@@ -32,13 +32,17 @@ def with_monotone_estimates(rows: DataFrame, examples: DataFrame, topics: list[s
 def suppressed_star_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the star rating of each linear score whose own rating is missing.
 
+    Only linear scores and star ratings are merged; a measure's code is part of the
+    merge key, so that other measures don't matter to them.
     The current rows of a hospital, period and topic are brought together once:
     scores with a rating are examples, scores without one get an estimate. Such a
     group holds at most a row per measure of the catalog. Names count as delivered.
     """
     catalog = read_input(spark, data_dir, "measure_catalog").filter("active and topic is not null").select("measure_id", "measure_kind", "topic")
     topics = [r.topic for r in catalog.select("topic").distinct().collect()]
-    rows = ingest.survey_redelivery_merge(spark, data_dir).join(broadcast_if_small(catalog), "measure_id")
+    used = catalog.filter(F.col("measure_kind").isin("linear", "star")).select("measure_id").distinct()
+    merged = ingest.survey_redelivery_merge(spark, data_dir, measures=[r.measure_id for r in used.collect()])
+    rows = merged.join(broadcast_if_small(catalog), "measure_id")
     score = F.when((F.col("measure_kind") == "linear") & F.col("linear_mean_value").isNotNull(), F.struct("measure_id", "linear_mean_value"))
     star = F.when(F.col("measure_kind") == "star", F.col("patient_survey_star_rating").cast("double"))
     keys = [*CAMPUS, *PERIOD]

@@ -7,6 +7,8 @@ rows are skewed across providers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -177,9 +179,13 @@ def merge_key_columns() -> list:
     return [trim_whitespace("hospital_name") if c == "hospital_name" else F.col(c) for c in MERGE_KEY]
 
 
-def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def survey_redelivery_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Sequence[str] | None = None
+) -> DataFrame:
     """One current row per hospital, measure and period: the latest delivery wins.
 
+    With ``measures`` only the rows of these measure codes are merged.
+
     The merge is an upsert into a stored current table (see
     :func:`scorecard.streaming.upsert.upsert_latest`), so running it again
     on the same input leaves the table unchanged.
@@ -188,6 +194,8 @@ def survey_redelivery_merge(spark: SparkSession, data_dir: str, out_dir: str | N
 
     target = f"{output_dir(spark, 'survey_redelivery_merge', out_dir)}/current"
     rows = cleaned_rows(spark, data_dir)
+    if measures is not None:
+        rows = rows.filter(F.col("measure_id").isin(list(measures)))
     upsert_latest(rows, target)
     return read_current(spark, target, merge_key_columns(), "received_at", rows.schema, HOSPITAL_PARTS)
 
