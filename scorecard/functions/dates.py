@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
-FOUR_DIGIT_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+PERIOD_DATE = r"^[0-9]{2}/[0-9]{2}/([0-9]{2}){1,2}\z"
 
 
 def parse_period_date(col: Column | str) -> Column:
@@ -16,8 +15,6 @@ def parse_period_date(col: Column | str) -> Column:
     impossible dates such as ``02/30/2017`` without a pattern parser.
     """
     c = F.col(col) if isinstance(col, str) else col
-    two = c.rlike(TWO_DIGIT_YEAR)
-    four = c.rlike(FOUR_DIGIT_YEAR)
-    year = F.when(two, F.concat(F.lit("20"), F.substring(c, 7, 2))).otherwise(F.substring(c, 7, 4))
+    year = F.when(F.length(c) == 8, F.concat(F.lit("20"), F.substring(c, 7, 2))).otherwise(F.substring(c, 7, 4))
     iso = F.concat_ws("-", year, F.substring(c, 1, 2), F.substring(c, 4, 2))
-    return F.when(two | four, iso.try_cast("date"))
+    return F.when(c.rlike(PERIOD_DATE), iso.try_cast("date"))

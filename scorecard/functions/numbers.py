@@ -40,11 +40,13 @@ def parse_number(col: Column | str, kind: str = "double", on_invalid: str = "nul
     if on_invalid not in ("null", "zero"):
         raise ValueError("on_invalid must be 'null' or 'zero'")
     text = trim_whitespace(col)
+    # Most missing values are sentinels, which a plain comparison finds sooner than a pattern.
+    delivered = ~(F.col(col) if isinstance(col, str) else col).cast("string").isin(*SENTINELS)
     if kind == "double":
-        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        value = F.when(delivered & text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     elif kind in ("int", "bigint"):
-        digits = F.regexp_replace(text, r"\.0*$", "")
-        value = F.when(text.rlike(WHOLE_PATTERN), digits.try_cast(kind))
+        digits = F.substring_index(text, ".", 1)
+        value = F.when(delivered & text.rlike(WHOLE_PATTERN), digits.try_cast(kind))
     else:
         raise ValueError(f"unsupported kind {kind!r}")
     if on_invalid == "zero":

@@ -56,6 +56,14 @@ def test_period_dates_both_styles(spark):
     ]
 
 
+def test_period_dates_are_matched_once(spark, capsys):
+    rows = _one_column(spark, ["07/01/17\n", "07/01/201", "07/01/020177"]).select(parse_period_date("v").alias("d"))
+    assert [r.d for r in rows.collect()] == [None, None, None]
+    capsys.readouterr()
+    _one_column(spark, ["07/01/17"]).select(parse_period_date("v").alias("d")).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_pad_zip_restores_leading_zeros_only(spark):
     rows = _one_column(spark, ["2412", "02412", "6076", "123456", None, "501"]).select(pad_zip("v").alias("z")).collect()
     assert [r.z for r in rows] == ["02412", "02412", "06076", "123456", None, "00501"]
